@@ -17,11 +17,13 @@ _LAYOUT_FIELDS = (("yyyy", r"([0-9]{4})", "y"), ("MM", r"([0-9]{2})", "m"),
 
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
-    """A date, or null when year, month and day name no calendar day."""
-    plausible = year.between(1, 9999) & month.between(1, 12) & (day >= 1)
-    first_of_month = F.make_date(F.when(plausible, year), F.when(plausible, month), F.lit(1))
-    exists = plausible & (day <= F.dayofmonth(F.last_day(first_of_month)))
-    return F.when(exists, F.make_date(year, month, day))
+    """A date, or null when year, month and day name no calendar day.
+
+    Built through a time-zone-free timestamp, so neither the session zone nor
+    the ANSI setting or datetime parser policy changes the result.
+    """
+    zero = F.lit(0)
+    return F.to_date(F.try_make_timestamp_ntz(year, month, day, zero, zero, zero))
 
 
 def layout_regex(layout: str) -> tuple[str, list[str]]:
