@@ -11,9 +11,9 @@ SECONDS_PER_DAY = 86400
 
 # Layout letters understood by read_date: yyyy year, MM / dd two-digit month
 # and day, M / d month and day of one or two digits.
-_LAYOUT_FIELDS = (("yyyy", r"([0-9]{4})", "y"), ("MM", r"([0-9]{2})", "m"),
-                  ("dd", r"([0-9]{2})", "d"), ("M", r"([0-9]{1,2})", "m"),
-                  ("d", r"([0-9]{1,2})", "d"))
+_LAYOUT_FIELDS = (("yyyy", r"([0-9]{4})", "y", 4), ("MM", r"([0-9]{2})", "m", 2),
+                  ("dd", r"([0-9]{2})", "d", 2), ("M", r"([0-9]{1,2})", "m", None),
+                  ("d", r"([0-9]{1,2})", "d", None))
 
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
@@ -26,27 +26,43 @@ def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     return F.to_date(F.try_make_timestamp_ntz(year, month, day, zero, zero, zero))
 
 
-def layout_regex(layout: str) -> tuple[str, list[str]]:
-    """Turn a layout such as 'M/d/yyyy' into an anchored regex and its group order."""
-    pattern, order, i = "^", [], 0
+def parse_layout(layout: str) -> tuple[str, list[tuple[str, int | None, int]]]:
+    """An anchored regex for ``layout`` and its fields as (field, width, offset).
+
+    Width is None for one-or-two-digit fields; offsets are only meaningful
+    while every earlier field has a fixed width.
+    """
+    pattern, fields, i, offset = "^", [], 0, 0
     while i < len(layout):
-        for token, regex, field in _LAYOUT_FIELDS:
+        for token, regex, field, width in _LAYOUT_FIELDS:
             if layout.startswith(token, i):
                 pattern += regex
-                order.append(field)
+                fields.append((field, width, offset))
+                offset += width or 0
                 i += len(token)
                 break
         else:
             pattern += re.escape(layout[i])
+            offset += 1
             i += 1
-    return pattern + "$", order
+    return pattern + "$", fields
 
 
 def read_date(text: Column, layout: str) -> Column:
-    """Read text laid out as ``layout`` (fixed per feed); null when it does not read."""
-    pattern, order = layout_regex(layout)
-    parts = {field: F.regexp_extract(text, pattern, i + 1).try_cast("int")
-             for i, field in enumerate(order)}
+    """Read text laid out as ``layout`` (fixed per feed); null when it does not read.
+
+    The anchored regex is the only regex evaluated per row: fixed-width
+    layouts take their fields by position, others split once on separators.
+    """
+    pattern, fields = parse_layout(layout)
+    if all(width for _, width, _ in fields):
+        parts = {f: F.substring(text, off + 1, width).cast("int") for f, width, off in fields}
+    else:
+        literals = {c for c in re.sub("yyyy|MM|dd|M|d", "", layout)}
+        # A single separator character lets split skip the regex engine.
+        separator = re.escape(literals.pop()) if len(literals) == 1 else "[^0-9]+"
+        pieces = F.split(text, separator)
+        parts = {f: pieces[i].cast("int") for i, (f, _, _) in enumerate(fields)}
     return F.when(text.rlike(pattern), date_from_parts(parts["y"], parts["m"], parts["d"]))
 
 
