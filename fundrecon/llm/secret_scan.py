@@ -73,13 +73,14 @@ def secret_spans(text: Column, ratios: list[float]) -> Column:
 
     A string counts as random when the model of random strings makes it at least
     ``exp(LEAST_RATIO)`` times as likely as the model of ordinary ones; ``score`` holds the ratio.
+    Each pair of characters counts once, so long runs of one character are not random.
     Null texts have no secrets.
     """
     text = F.coalesce(text, F.lit(""))
     table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
 
     def ratio(match: Column, _: Column) -> Column:
-        return F.aggregate(_pairs(match), F.lit(0.0), lambda total, pair: total + table[_place(pair)])
+        return F.aggregate(F.array_distinct(_pairs(match)), F.lit(0.0), lambda total, pair: total + table[_place(pair)])
 
     known = known_spans(text)
     guessed = pattern_spans(text, CANDIDATE, "random", lambda match, before: ratio(match, before) >= LEAST_RATIO, ratio)

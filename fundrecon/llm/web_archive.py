@@ -24,7 +24,7 @@ BLOCKS = {"address", "article", "aside", "blockquote", "br", "dd", "div", "dl",
           "h2", "h3", "h4", "h5", "h6", "head", "header", "hr", "li", "main", "nav", "ol", "p", "pre", "section", "table",
           "td", "th", "title", "tr", "ul"}
 
-_PARTS = re.compile(r"<[^<>]*>|[^<]+|<")
+_PARTS = re.compile(r"<!--|-->|<[^<>]*>|[^<-]+|[<-]")
 _NAME = re.compile(r"</?([A-Za-z][A-Za-z0-9]*)")
 _LINK = re.compile(r"""\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 
@@ -34,14 +34,14 @@ def read_page(page: str) -> tuple[str, str, list[str]]:
     text, title, links, within = [], [], [], ""
     for part in _PARTS.findall(page):
         if within == "<!--":
-            within = "" if part.endswith("-->") or "-->" in part else within
+            within = "" if part.endswith("-->") else within
             continue
         name = _NAME.match(part)
         tag = name[1].lower() if name else ""
         if within in HIDDEN:
             within = "" if tag == within and part[1] == "/" else within
-        elif part.startswith("<!--"):
-            within = "" if part.endswith("-->") else "<!--"
+        elif part == "<!--":
+            within = part
         elif tag:
             if tag in HIDDEN or tag == "title":
                 within = "" if part[1] == "/" else tag
