@@ -80,11 +80,13 @@ def classify_files(files: DataFrame, fund_layouts: DataFrame, path_col: str = "f
 
 
 def require_valid(classified: DataFrame) -> DataFrame:
-    """Strict mode: fail the job on the first file that is not 'ok'."""
-    checked = F.when(F.col("status") == F.lit("ok"), F.col("status")).otherwise(
+    """Strict mode: fail the job on the first file that is not 'ok'.
+
+    The check is a filter, so it runs whatever columns the job goes on to use.
+    """
+    return classified.filter(F.when(F.col("status") == F.lit("ok"), F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit("file cannot be attributed ("), F.col("status"),
-                               F.lit("): "), F.col("file_path"))).cast("string"))
-    return classified.withColumn("status", checked)
+                               F.lit("): "), F.col("file_path"))).cast("boolean")))
 
 
 def valid_only(classified: DataFrame) -> DataFrame:

@@ -31,10 +31,12 @@ def _typed(raw: Column, field: T.StructField) -> Column:
 
 def bind_by_position(raw: DataFrame, target: T.StructType, raw_fields: Sequence[str] = RAW_LINE_FIELDS,
                      keep: Sequence[str] = ("file_path", "line_no")) -> DataFrame:
-    """Bind the raw text fields, in file order, to ``target``'s names and types."""
-    if len(target.fields) > len(raw_fields):
-        raise ValueError(f"target schema has {len(target.fields)} fields, lines have {len(raw_fields)}")
+    """Bind the raw text fields, in file order, to ``target``'s names and types.
+
+    Fields of ``target`` beyond those of the lines are null.
+    """
     typed = [_typed(F.col(name), field) for name, field in zip(raw_fields, target.fields)]
+    typed += [F.lit(None).cast(field.dataType).alias(field.name) for field in target.fields[len(raw_fields):]]
     return raw.select(*[F.col(c) for c in keep], *typed)
 
 

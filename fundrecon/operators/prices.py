@@ -50,9 +50,9 @@ def normalize_feed(ticks: DataFrame, feed: PriceFeed, strict: bool = False,
     text = F.col(feed.date_column)
     parsed = read_date(text, feed.date_layout)
     if strict:
-        parsed = F.when(parsed.isNotNull(), parsed).otherwise(F.raise_error(F.concat(
+        ticks = ticks.filter(F.when(parsed.isNotNull(), F.lit(True)).otherwise(F.raise_error(F.concat(
             F.lit(f"unreadable {feed.name} tick date: '"), F.coalesce(text, F.lit("null")),
-            F.lit(f"' is not {feed.date_layout}"))).cast("date"))
+            F.lit(f"' is not {feed.date_layout}"))).cast("boolean")))
     return ticks.select(
         parsed.alias("price_date"),
         F.col(feed.id_column).alias("instrument_id"),

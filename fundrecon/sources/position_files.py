@@ -32,15 +32,14 @@ def _with_metadata(df: DataFrame) -> DataFrame:
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Batch read of every file under ``folder``: value, file_path, arrival, block_start."""
-    return _with_metadata(spark.read.option("recursiveFileLookup", "true")
-                          .option("pathGlobFilter", "*.csv").text(folder))
+    return _with_metadata(spark.read.option("recursiveFileLookup", "true").text(folder))
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
                           ) -> DataFrame:
     """Streaming read of new files under ``folder``, oldest first."""
     reader = (spark.readStream.format("text").option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", "*.csv").option("maxFileAge", MAX_FILE_AGE)
+              .option("maxFileAge", MAX_FILE_AGE)
               .option("latestFirst", "false"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -13,7 +13,8 @@ def write_csv_report(df: DataFrame, dest: str, headings: dict[str, str]) -> None
     Tasks write their own part files; no coalesce funnels the report through one task.
     """
     renamed = df.select(*[F.col(c).alias(h) for c, h in headings.items()])
-    renamed.write.mode("overwrite").option("header", True).csv(dest)
+    (renamed.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(dest))
 
 
 def read_csv_report(spark: SparkSession, path: str, headings: dict[str, str],

@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from fundrecon.operators.attribution import classify_files
+from fundrecon.operators.attribution import classify_files, require_valid, valid_only
 
 # Ten funds and their file-name date layouts, as registry rows.
 REGISTRY = [
@@ -90,3 +90,13 @@ def test_no_python_in_the_plan(spark):
     registry = spark.createDataFrame(REGISTRY, "fund string, date_token string, date_layout string")
     plan = classify_files(files, registry)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_strict_mode_fails_whatever_is_read(spark):
+    files = spark.createDataFrame([("/in/Magnum.28-02-2023.csv",), ("/in/Magnum.csv",)], "file_path string")
+    registry = spark.createDataFrame(REGISTRY, "fund string, date_token string, date_layout string")
+    found = classify_files(files, registry)
+    assert valid_only(found).count() == 1 and require_valid(valid_only(found)).count() == 1
+    for job in (lambda: require_valid(found).count(), lambda: require_valid(found).select("fund").collect()):
+        with pytest.raises(Exception, match="cannot be attributed"):
+            job()

@@ -1,6 +1,7 @@
 import pytest
 
-from fundrecon.operators.lines import invalid_position_lines, scan_position_lines, target_read_schema
+from fundrecon.operators.lines import (invalid_position_lines, scan_position_lines, scan_with_target_schema,
+                                       target_read_schema)
 from fundrecon.schemas import RAW_LINE_FIELDS
 
 
@@ -40,3 +41,11 @@ def test_target_schema_follows_the_store(spark):
     names = [f.name for f in target_read_schema(store.schema).fields]
     assert names == ["asset_class", "symbol", "security_name", "security_id", "price", "quantity",
                      "realised_pl", "market_value"]
+
+
+def test_a_column_added_to_the_store_reads_as_null(spark):
+    store = spark.createDataFrame([], "asset_class string, symbol string, security_name string, security_id string, "
+                                      "price double, quantity double, realised_pl double, market_value double, "
+                                      "fund string, currency_rate double")
+    row = scan_with_target_schema(spark.createDataFrame([line()], SCHEMA), store).first()
+    assert row.market_value == 2.0 and row.currency_rate is None

@@ -1,7 +1,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from fundrecon.operators import prices
 
@@ -97,4 +96,12 @@ def test_instrument_returns_need_adjacent_months(spark):
     r = {r.month: r for r in prices.instrument_monthly_returns(monthly).collect()}
     assert r[1].month_over_month is None and abs(r[2].month_over_month - 0.1) < 1e-12
     assert r[4].month_over_month is None and r[4].within_month is None
-    assert F is not None
+
+
+def test_strict_feeds_fail_whatever_is_read(spark):
+    ticks = bonds(spark, [("2023-01-02", "X", 1.0), ("2023-13-02", "X", 1.0)])
+    strict = prices.normalize_feed(ticks, prices.BOND_FEED, strict=True)
+    assert prices.normalize_feed(ticks, prices.BOND_FEED).count() == 2
+    for job in (strict.count, strict.select("price").collect):
+        with pytest.raises(Exception, match="unreadable"):
+            job()

@@ -1,11 +1,11 @@
 import csv
 import os
 import time
-from datetime import date
 
 from pyspark.sql import functions as F
 
 from fundrecon.sources.position_files import scan_landing_folder
+from fundrecon.sources.reports import read_csv_report, write_csv_report
 from fundrecon.sources.store import ParquetPositionStore
 from fundrecon.streaming.ingest import PositionIngestion, appended_rows, read_audit, read_quarantine
 
@@ -109,4 +109,33 @@ def test_batch_scan_of_a_folder(spark, tmp_path):
                header="﻿Financial Type,Symbol,Security Name,Sedol,Price,Quantity,Realised P/L,Market Value")
     row = scan_landing_folder(spark, landing).first()
     assert (row.line_no, row.price, row.quantity, row.market_value) == (1, 75.98, None, None)
-    assert date(2023, 2, 28)
+
+
+def test_two_streams_keep_each_others_rows(spark, tmp_path):
+    # Made-up position files for the test.
+    landing = str(tmp_path / "landing")
+    write_file(landing, "Magnum.28-02-2023.csv", [["Equities", "AAA", "A", "", "1", "1", "0", "1"]], time.time() - 50)
+    store, job = make_job(spark, tmp_path)
+    job.run()
+    other = str(tmp_path / "other")
+    write_file(other, "Leeder.02_28_2023.CSV", [["Equities", "BBB", "B", "", "N/A", "1", "0", "1"]], time.time() - 40)
+    write_file(other, "Nobody.28-02-2023.csv", [], time.time() - 30)
+    write_file(other, "Nobody.31-01-2023.csv", [["Equities", "C", "C", "", "1,234.56", "1", "0", "1"]], time.time() - 30)
+    second = PositionIngestion(spark, other, store, job.fund_layouts, str(tmp_path / "second"), job.quarantine_dir, job.audit_dir)
+    second.run()
+    second.run()
+    assert sorted(r.symbol for r in appended_rows(store).collect()) == ["AAA", "BBB"]
+    assert {r.file_path.rsplit("/", 1)[-1]: r.outcome for r in read_audit(spark, job.audit_dir).collect()} == {
+        "Magnum.28-02-2023.csv": "loaded", "Leeder.02_28_2023.CSV": "loaded",
+        "Nobody.28-02-2023.csv": "unknown_fund", "Nobody.31-01-2023.csv": "unknown_fund"}
+    refused = read_quarantine(spark, job.quarantine_dir).orderBy("file_path").collect()
+    assert [(r.line_no, r.price) for r in refused] == [(None, None), (1, "1,234.56")]
+
+
+def test_reports_keep_spaces_and_replace_the_folder(spark, tmp_path):
+    rows = spark.createDataFrame([(" Bonds ", 1.5), ("Cash", None)], "kind string, price double")
+    headings, path = {"kind": "KIND", "price": "PRICE"}, str(tmp_path / "report")
+    for _ in range(2):
+        write_csv_report(rows, path, headings)
+    assert sorted(read_csv_report(spark, path, headings, rows.schema).collect()) == sorted(rows.collect())
+    assert spark.read.text(path).where("value = 'KIND,PRICE'").count() >= 1
