@@ -6,36 +6,52 @@ at all.  A valid file is refused when a key occurs twice in it, when a key is
 already in the store, or when a key came from a file loaded before it.
 
 The last rule makes the decision sequential, but only among files of the
-same fund-month, since the key contains fund, year and month.  The plan is:
-
-1. one aggregation per key over the lines of valid files (map-side partial
-   aggregation; a key's group holds one entry per file line with that key,
-   so it is bounded by the resends of one fund-month);
-2. per file: does any key repeat inside it, hit the store, or hit a file
-   loaded by an earlier run;
-3. per key with two or more files: the sorted set of files sharing it; the
-   distinct sets per fund-month are the conflicts between files;
-4. per fund-month: walk the remaining files in arrival order with a native
-   ``aggregate`` over arrays, loading a file unless a conflict set links it
-   to a file already loaded.
-
-No pairs of lines or files are ever formed, and lines never leave their
-partition for step 4: only file names do.
+same fund-month, since the key contains fund, year and month.  The plan is
+one chain of aggregations, so the lines are read once:
+
+1. lines, counted per key and file, with the store's keys of the same
+   fund-months as further rows;
+2. per key: the files that hold it, those that repeat it, and whether the
+   store has it.  A group holds one entry per file, not per line;
+3. per fund-month: the distinct answers of step 2.  Most keys of a file give
+   the same one, so a fund-month keeps a few rows for its few files;
+4. each fund-month's files are walked in arrival order with a native
+   ``aggregate``, loading a file unless one of those answers refuses it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ["fund", "year", "month", "symbol"]
 PERIOD = ["fund", "year", "month"]
+FILE = "struct<arrival:timestamp,file_path:string>"
 
 
-def _file_ref(arrival: str = "arrival", path: str = "file_path"):
+def _file(arrival: str = "arrival", path: str = "file_path") -> Column:
     return F.struct(F.col(arrival).alias("arrival"), F.col(path).alias("file_path"))
 
 
+def _key_holders(ok: DataFrame, lines: DataFrame, stored_keys: DataFrame, loaded_keys: DataFrame | None) -> DataFrame:
+    """Per key of the files: ``files`` holding it, ``repeated`` in, ``in_store`` and the first ``prior`` file."""
+    def tagged(rows: DataFrame, file: Column, origin: str) -> DataFrame:
+        return rows.where(F.col("symbol").isNotNull()).select(*KEY, file.alias("file"), F.lit(origin).alias("origin"))
+
+    rows = tagged(lines.select("file_path", "symbol").join(ok, "file_path"), _file(), "new")
+    rows = rows.unionByName(tagged(stored_keys.join(ok, PERIOD, "left_semi"), F.lit(None).cast(FILE), "store"))
+    if loaded_keys is not None:
+        rows = rows.unionByName(tagged(loaded_keys.join(ok, PERIOD, "left_semi"), _file("arrival", "source_file"), "loaded"))
+    new = F.col("origin") == "new"
+    return (rows.groupBy(*KEY, "file", "origin").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy(*KEY).agg(
+                F.array_sort(F.collect_list(F.when(new, F.col("file")))).alias("files"),
+                F.array_sort(F.collect_list(F.when(new & (F.col("n") > 1), F.col("file")))).alias("repeated"),
+                F.bool_or(F.col("origin") == "store").alias("in_store"),
+                F.min(F.when(F.col("origin") == "loaded", F.col("file"))).alias("prior"))
+            .where(F.size("files") > 0))
+
+
 def plan_file_loads(files: DataFrame, lines: DataFrame, stored_keys: DataFrame,
                     loaded_keys: DataFrame | None = None) -> DataFrame:
     """Decide the outcome of every file.
@@ -49,75 +65,39 @@ def plan_file_loads(files: DataFrame, lines: DataFrame, stored_keys: DataFrame,
     Returns file_path, outcome ('loaded', a file status, or a refusal reason)
     and first_conflict_file (for 'duplicate_of_file').
     """
-    ok = files.filter(F.col("status") == F.lit("ok")).select("file_path", "arrival", *PERIOD)
-    keyed = (lines.filter(F.col("symbol").isNotNull()).select("file_path", "symbol")
-             .join(ok, "file_path"))
-    per_key = keyed.groupBy(*KEY).agg(F.collect_list(_file_ref()).alias("occurrences"))
-
-    stored = (stored_keys.filter(F.col("symbol").isNotNull()).select(*KEY).distinct()
-              .withColumn("in_store", F.lit(True)))
-    per_key = per_key.join(stored, KEY, "left")
-    if loaded_keys is not None:
-        earlier = (loaded_keys.filter(F.col("symbol").isNotNull())
-                   .groupBy(*KEY).agg(F.min(_file_ref("arrival", "source_file")).alias("prior")))
-        per_key = per_key.join(earlier, KEY, "left")
-    else:
-        per_key = per_key.withColumn("prior", F.lit(None).cast(
-            "struct<arrival:timestamp,file_path:string>"))
-
-    occurrences = F.col("occurrences")
-    file_flags = (per_key
-                  .select(F.explode(F.array_distinct(occurrences)).alias("f"), occurrences,
-                          "in_store", "prior")
-                  .select(F.col("f.file_path").alias("file_path"),
-                          (F.size(F.filter(occurrences, lambda x: x == F.col("f"))) > 1).alias("dup"),
-                          F.coalesce(F.col("in_store"), F.lit(False)).alias("in_store"),
-                          F.col("prior"))
-                  .groupBy("file_path")
-                  .agg(F.bool_or("dup").alias("dup_in_file"), F.bool_or("in_store").alias("dup_in_store"),
-                       F.min("prior").alias("prior")))
-
-    conflicts = (per_key
-                 .select(*PERIOD, F.array_sort(F.array_distinct(occurrences)).alias("clique"))
-                 .filter(F.size("clique") > 1)
-                 .distinct()
-                 .groupBy(*PERIOD).agg(F.collect_list("clique").alias("cliques")))
-
-    judged = ok.join(file_flags, "file_path", "left").withColumn(
-        "refusal",
-        F.when(F.col("dup_in_file"), F.lit("duplicate_in_file"))
-        .when(F.col("dup_in_store"), F.lit("duplicate_in_store"))
-        .when(F.col("prior").isNotNull(), F.lit("duplicate_of_file")))
-
-    open_files = (judged.filter(F.col("refusal").isNull())
-                  .groupBy(*PERIOD).agg(F.array_sort(F.collect_list(_file_ref())).alias("queue"))
-                  .join(conflicts, PERIOD, "left")
-                  .withColumn("cliques", F.coalesce(F.col("cliques"), F.array())))
-
-    def links(f, g):
-        return F.exists(F.col("cliques"), lambda c: F.array_contains(c, f) & F.array_contains(c, g))
-
-    def blocked(f, loaded):
-        return F.exists(F.col("cliques"), lambda c: F.array_contains(c, f) & F.arrays_overlap(c, loaded))
-
-    walked = open_files.withColumn("loaded", F.aggregate(
-        F.col("queue"), F.filter(F.col("queue"), lambda x: F.lit(False)),
-        lambda acc, f: F.when(blocked(f, acc), acc).otherwise(F.concat(acc, F.array(f)))))
-    greedy = (walked.select(F.explode("queue").alias("f"), "loaded", "cliques")
-              .select(F.col("f.file_path").alias("file_path"),
-                      F.array_contains(F.col("loaded"), F.col("f")).alias("is_loaded"),
-                      F.array_min(F.filter(F.col("loaded"), lambda g: links(F.col("f"), g)))
-                      .getField("file_path").alias("blocker")))
-
-    ok_outcomes = (judged.join(greedy, "file_path", "left").select(
-        "file_path",
-        F.coalesce(F.col("refusal"),
-                   F.when(F.col("is_loaded"), F.lit("loaded")).otherwise(F.lit("duplicate_of_file")))
-        .alias("outcome"),
-        F.when(F.col("refusal") == F.lit("duplicate_of_file"), F.col("prior.file_path"))
-        .when(F.col("refusal").isNull() & ~F.col("is_loaded"), F.col("blocker"))
-        .alias("first_conflict_file")))
-    others = (files.filter(F.col("status") != F.lit("ok"))
-              .select("file_path", F.col("status").alias("outcome"),
-                      F.lit(None).cast("string").alias("first_conflict_file")))
-    return ok_outcomes.unionByName(others)
+    ok = files.where(F.col("status") == "ok").select("file_path", "arrival", *PERIOD)
+    answers = ["files", "repeated", "in_store", "prior"]
+    held = _key_holders(ok, lines, stored_keys, loaded_keys).select(*PERIOD, *answers)
+    # Every file is listed once more, so that one without any key is walked too.
+    listed = ok.select(*PERIOD, F.array(_file()).alias("files"), F.array().cast(f"array<{FILE}>").alias("repeated"),
+                       F.lit(False).alias("in_store"), F.lit(None).cast(FILE).alias("prior"))
+    months = (held.unionByName(listed).distinct()
+              .groupBy(*PERIOD).agg(F.collect_list(F.struct(*answers)).alias("keys"))
+              .withColumn("queue", F.array_sort(F.array_distinct(F.flatten("keys.files")))))
+
+    def keys_of(file: Column) -> Column:
+        return F.filter("keys", lambda key: F.array_contains(key["files"], file))
+
+    def refusal(file: Column) -> Column:
+        return (F.when(F.exists("keys", lambda key: F.array_contains(key["repeated"], file)), F.lit("duplicate_in_file"))
+                .when(F.exists(keys_of(file), lambda key: key["in_store"]), F.lit("duplicate_in_store"))
+                .when(F.exists(keys_of(file), lambda key: key["prior"].isNotNull()), F.lit("duplicate_of_file")))
+
+    judged = months.withColumn("queue", F.transform("queue", lambda file: F.struct(
+        file.alias("file"), refusal(file).alias("refusal"),
+        F.array_min(F.transform(keys_of(file), lambda key: key["prior"])).alias("prior"))))
+    walked = judged.withColumn("loaded", F.aggregate(
+        F.filter("queue", lambda entry: entry["refusal"].isNull()), F.array().cast(f"array<{FILE}>"),
+        lambda loaded, entry: F.when(
+            F.exists(keys_of(entry["file"]), lambda key: F.arrays_overlap(key["files"], loaded)), loaded)
+        .otherwise(F.array_append(loaded, entry["file"]))))
+    entries = walked.select(F.explode("queue").alias("entry"), "keys", "loaded").select("entry.*", "keys", "loaded")
+    is_loaded = F.array_contains("loaded", F.col("file"))
+    blocker = F.array_min(F.array_intersect(F.flatten(keys_of(F.col("file"))["files"]), F.col("loaded")))
+    outcome = F.coalesce("refusal", F.when(is_loaded, F.lit("loaded")).otherwise(F.lit("duplicate_of_file")))
+    decided = entries.select(F.col("file.file_path").alias("file_path"), outcome.alias("outcome"),
+                             F.when(outcome == "duplicate_of_file", F.coalesce("prior", blocker))["file_path"]
+                             .alias("first_conflict_file"))
+    others = files.where(F.col("status") != "ok").select(
+        "file_path", F.col("status").alias("outcome"), F.lit(None).cast("string").alias("first_conflict_file"))
+    return decided.unionByName(others)

@@ -17,6 +17,9 @@ from fundrecon.functions.numbers import ratio
 
 PERIOD = ["year", "month"]
 
+# Parts into which a fund-month's positions are dealt when they are joined to its value.
+SHARES = 32
+
 
 def rate_of_return(mv_start, mv_end, realised_pl):
     """(end - start + realised P/L) / start; null if a term is null or start is 0."""
@@ -118,9 +121,15 @@ def fund_returns_reported_value(positions: DataFrame) -> DataFrame:
 
 
 def position_contribution(priced: DataFrame, valuation: DataFrame) -> DataFrame:
-    """Each priced position's share of its fund's monthly rate of return."""
-    starts = valuation.select("fund", "year", "month", "mv_start")
-    joined = priced.join(starts, ["fund", "year", "month"])
+    """Each priced position's share of its fund's monthly rate of return.
+
+    An index fund holds a large share of all positions, so each fund-month is joined in
+    ``SHARES`` parts, told apart by instrument.
+    """
+    starts = valuation.select("fund", "year", "month", "mv_start",
+                              F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("_share"))
+    shared = priced.withColumn("_share", F.pmod(F.hash("instrument_id"), F.lit(SHARES)))
+    joined = shared.join(starts, ["fund", "year", "month", "_share"])
     gain = (F.col("eom_price") - F.col("bom_price")) * F.col("quantity") + F.col("realised_pl")
     return joined.select("fund", "year", "month", "instrument_id",
                          ratio(gain, F.col("mv_start")).alias("contribution"))

@@ -58,10 +58,15 @@ def priced_positions(positions: DataFrame, monthly: DataFrame) -> DataFrame:
 
 
 def unpriced_positions(positions: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Positions the price join drops, with the reason."""
-    keys = monthly.select(*JOIN_KEY).withColumn("_priced", F.lit(True))
-    joined = with_instrument_key(positions).join(keys, JOIN_KEY, "left")
-    return (joined.filter(F.col("_priced").isNull())
+    """Positions the price join drops, with the reason.
+
+    Cash lines have no identifier; they carry a join key of their own that no price has,
+    spread by their values, so that they do not all meet in one task.
+    """
+    spread = F.concat(F.lit("\0"), F.pmod(F.xxhash64("fund", "market_value", "realised_pl"), F.lit(4096)))
+    keyed = with_instrument_key(positions).withColumn("_id", F.coalesce("instrument_id", spread))
+    keys = monthly.select(F.col("instrument_id").alias("_id"), "year", "month")
+    return (keyed.join(keys, ["_id", "year", "month"], "left_anti")
             .select("fund", "year", "month", "asset_class", "instrument_id", "realised_pl",
                     "market_value",
                     F.when(F.col("instrument_id").isNull(), F.lit("no_identifier"))
@@ -69,12 +74,16 @@ def unpriced_positions(positions: DataFrame, monthly: DataFrame) -> DataFrame:
 
 
 def price_coverage_by_month(positions: DataFrame, monthly: DataFrame) -> DataFrame:
-    keys = monthly.select(*JOIN_KEY).withColumn("_priced", F.lit(1))
-    joined = with_instrument_key(positions).join(keys, JOIN_KEY, "left")
-    agg = joined.groupBy("year", "month").agg(
-        F.count(F.lit(1)).alias("n_positions"),
-        F.count("instrument_id").alias("n_with_id"),
-        F.count("_priced").alias("n_priced"))
+    """Positions per month, with an identifier and with a price.
+
+    Positions are counted per instrument before the join, so widely held ones cost one row each.
+    """
+    held = with_instrument_key(positions).groupBy(*JOIN_KEY).agg(F.count(F.lit(1)).alias("n"))
+    keys = monthly.select(*JOIN_KEY, F.lit(True).alias("_priced"))
+    agg = held.join(keys, JOIN_KEY, "left").groupBy("year", "month").agg(
+        F.sum("n").alias("n_positions"),
+        F.coalesce(F.sum(F.when(F.col("instrument_id").isNotNull(), F.col("n"))), F.lit(0)).alias("n_with_id"),
+        F.coalesce(F.sum(F.when(F.col("_priced"), F.col("n"))), F.lit(0)).alias("n_priced"))
     return agg.withColumn("coverage", F.col("n_priced") / F.col("n_positions"))
 
 

@@ -52,9 +52,8 @@ def quarantine_rejected_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file ingestion refuses, with the reason and its number of lines."""
     run = run_for(spark, folder)
     counts = run.tables.holding_lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_lines"))
-    refused = run.file_outcomes.filter(F.col("outcome") != F.lit("loaded"))
-    facts = run.classified_files.select("file_path", "fund", "report_date")
-    return (refused.join(facts, "file_path").join(counts, "file_path", "left")
+    refused = run.decided_files.filter(F.col("outcome") != F.lit("loaded"))
+    return (refused.join(counts, "file_path", "left")
             .select("file_path", "fund", "report_date", F.col("outcome").alias("reason"),
                     F.coalesce("n_lines", F.lit(0)).alias("n_lines"), "first_conflict_file"))
 
@@ -63,8 +62,7 @@ def ingestion_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing file: fund, report date, outcome, lines and rows loaded."""
     run = run_for(spark, folder)
     counts = run.tables.holding_lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_lines"))
-    facts = run.classified_files.select("file_path", "landed_at", "fund", "report_date")
-    joined = facts.join(run.file_outcomes, "file_path").join(counts, "file_path", "left")
+    joined = run.decided_files.join(counts, "file_path", "left")
     n_lines = F.coalesce("n_lines", F.lit(0))
     return joined.select("file_path", "landed_at", "fund", "report_date", "outcome",
                          n_lines.alias("n_lines"),

@@ -3,7 +3,8 @@
 A ``Run`` builds each intermediate relation once, lazily, as a DataFrame:
 classified files, typed lines, file outcomes, ingested rows, the position
 store after ingestion, monthly prices and priced positions.  Queries compose
-them; nothing is collected and nothing is cached unless a caller persists it.
+them.  Which files load is decided once, when a query first asks, and written
+to the shared folder (one row per file); everything else stays lazy.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundrecon.functions.text import empty_to_null
 from fundrecon.operators import attribution, breaks, lines, load_plan, positions, prices
 from fundrecon.operators import performance
 from fundrecon.schemas import INGESTED_COLUMNS, POSITION_FIELDS
+from fundrecon.sources.shared import written
 from fundrecon.sources.tables import Tables, load_tables
 
 
@@ -34,17 +37,19 @@ class Run:
         return lines.scan_position_lines(self.tables.holding_lines)
 
     @cached_property
-    def file_outcomes(self) -> DataFrame:
-        files = self.classified_files.select("file_path", "status", "fund", "year", "month",
-                                             F.col("landed_at").alias("arrival"))
-        stored = self.tables.stored_positions.select("fund", "year", "month", "symbol")
-        return load_plan.plan_file_loads(files, self.scanned_lines.select("file_path", "symbol"), stored)
+    def decided_files(self) -> DataFrame:
+        """Every landing file as classified, with its outcome and first_conflict_file."""
+        files = self.classified_files
+        outcomes = load_plan.plan_file_loads(
+            files.select("file_path", "status", "fund", "year", "month", F.col("landed_at").alias("arrival")),
+            self.tables.holding_lines.select("file_path", empty_to_null(F.col("symbol")).alias("symbol")),
+            self.tables.stored_positions.select("fund", "year", "month", "symbol"))
+        return written(files.join(outcomes, "file_path"), "decided-files")
 
     @cached_property
     def ingested(self) -> DataFrame:
-        loaded = (self.file_outcomes.filter(F.col("outcome") == F.lit("loaded")).select("file_path")
-                  .join(self.classified_files.select("file_path", "fund", "report_date", "report_epoch",
-                                                     "year", "month"), "file_path"))
+        loaded = (self.decided_files.filter(F.col("outcome") == F.lit("loaded"))
+                  .select("file_path", "fund", "report_date", "report_epoch", "year", "month"))
         rows = self.scanned_lines.join(loaded, "file_path")
         return rows.select(F.col("file_path").alias("source_file"),
                            *[c for c in INGESTED_COLUMNS if c != "source_file"])
@@ -98,9 +103,13 @@ class Run:
 _RUNS: dict = {}
 
 
-def run_for(spark: SparkSession, folder: str) -> Run:
-    """The Run of ``folder`` in this session (plans are reused, never results)."""
-    key = (id(spark), folder)
-    if key not in _RUNS:
+def run_for(spark: SparkSession, folder: str, refresh: bool = False) -> Run:
+    """The Run of ``folder`` in this application.
+
+    It keeps the file listing and the load decision of its first use; ``refresh`` starts
+    anew after the folder's tables have changed.
+    """
+    key = (spark.sparkContext.applicationId, folder)
+    if refresh or key not in _RUNS:
         _RUNS[key] = Run(load_tables(spark, folder))
     return _RUNS[key]

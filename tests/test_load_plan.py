@@ -72,3 +72,16 @@ def test_matches_a_sequential_walk(spark):
         stored = {("F", 2023, 2, "E")}
         want = brute_force(files, lines, stored)
         assert run_plan(spark, files, lines, stored) == want, trial
+
+
+def test_lines_are_read_once_to_decide(spark, tmp_path):
+    t0 = datetime(2023, 2, 1)
+    spark.createDataFrame([("a", "X")], "file_path string, symbol string").write.parquet(str(tmp_path / "lines"))
+    lines = spark.read.parquet(str(tmp_path / "lines"))
+    files = spark.createDataFrame([("a", "ok", "F", 2023, 1, t0)], FILES)
+    stored = spark.createDataFrame([("F", 2023, 1, "Y")], "fund string, year int, month int, symbol string")
+    loaded = spark.createDataFrame([("F", 2023, 1, "X", "earlier", t0)],
+                                   "fund string, year int, month int, symbol string, source_file string, arrival timestamp")
+    plan = plan_file_loads(files, lines, stored, loaded)
+    assert plan._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert [tuple(r) for r in plan.collect()] == [("a", "duplicate_of_file", "earlier")]
