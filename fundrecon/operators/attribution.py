@@ -92,3 +92,25 @@ def require_valid(classified: DataFrame) -> DataFrame:
 def valid_only(classified: DataFrame) -> DataFrame:
     """Quarantine mode: pass only 'ok' files on."""
     return classified.filter(F.col("status") == F.lit("ok"))
+
+
+def redated_files(files: DataFrame, fund_layouts: DataFrame, layout_changes: DataFrame) -> DataFrame:
+    """Files whose report date under their fund's present layout differs from the one they landed with.
+
+    The layout in force at ``landed_at`` is the fund's last change up to then.  A fund's few
+    changes travel as one array, so no file is multiplied by them.
+    """
+    now = attribute_report_date(attribute_fund(files, fund_layouts)).where(F.col("fund").isNotNull())
+    history = layout_changes.groupBy("fund").agg(F.collect_list(
+        F.struct("changed_at", "change_id", "date_token", "date_layout")).alias("changes"))
+    in_force = F.array_max(F.filter("changes", lambda change: change["changed_at"] <= F.col("landed_at")))
+    then = (now.select("file_path", "landed_at", "fund", "decoded_name", F.col("date_layout").alias("new_layout"),
+                       F.col("report_date").alias("new_report_date"))
+            .join(history, "fund", "left").withColumn("in_force", in_force)
+            .withColumns({"date_token": F.col("in_force.date_token"), "date_layout": F.col("in_force.date_layout")}))
+    old, new = F.col("report_date"), F.col("new_report_date")
+    action = (F.when(old.isNull(), "add").when(new.isNull(), "remove")
+              .when(F.trunc(old, "month") != F.trunc(new, "month"), "move").otherwise("redate"))
+    return (attribute_report_date(then).where(~old.eqNullSafe(new))
+            .select("file_path", "fund", "landed_at", F.col("date_layout").alias("old_layout"), "new_layout",
+                    old.alias("old_report_date"), "new_report_date", action.alias("action")))

@@ -118,3 +118,18 @@ def sampled_break_audit(breaks: DataFrame, fraction: float = 0.01, seed: int = 1
     fallback = (hashed.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1)
                 .join(kept_periods, period, "left_anti").drop("_n"))
     return kept.unionByName(fallback).select(*BREAK_COLUMNS)
+
+
+def stale_fund_prices(details: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Breaks whose reported price is a reference price of an earlier day, with the latest such day.
+
+    details: rows of ``break_details``; ticks: valid ticks, every price of a day.  The days of one
+    instrument and price come as one array (at most one entry a day), so breaks are not multiplied.
+    """
+    days = (ticks.where(F.col("price").isNotNull()).groupBy("instrument_id", F.col("price").alias("fund_price"))
+            .agg(F.collect_set("price_date").alias("days")))
+    found = (details.where(F.col("price_break") != 0).join(days, ["instrument_id", "fund_price"])
+             .withColumn("price_date", F.array_max(F.filter("days", lambda day: day <= F.col("eom_date")))))
+    return (found.where(F.col("price_date").isNotNull())
+            .select("fund", "asset_class", "instrument_id", "year", "month", "fund_price", "eom_price", "eom_date",
+                    "price_date", F.date_diff("eom_date", "price_date").alias("days_old")))

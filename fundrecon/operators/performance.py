@@ -37,9 +37,9 @@ def fund_valuation(priced: DataFrame, keys=("year", "month", "fund")) -> DataFra
         F.sum("realised_pl").alias("realised_pl"))
 
 
-def fund_returns(valuation: DataFrame) -> DataFrame:
+def fund_returns(valuation: DataFrame, keys=("year", "month", "fund")) -> DataFrame:
     return valuation.select(
-        "year", "month", "fund",
+        *keys,
         rate_of_return(F.col("mv_start"), F.col("mv_end"), F.col("realised_pl")).alias("rate_of_return"))
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundrecon.functions.keys import instrument_id
@@ -57,22 +59,53 @@ def priced_positions(positions: DataFrame, monthly: DataFrame) -> DataFrame:
         "realised_pl", "bom_price", "eom_price")
 
 
-def unpriced_positions(positions: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Positions the price join drops, with the reason.
+def spread_nulls(identifier: Column) -> Column:
+    """The identifier as a join key; rows without one get keys that no price has.
 
-    Cash lines have no identifier; they carry a join key of their own that no price has,
-    spread by their values, so that they do not all meet in one task.
+    Those keys differ by the rows' values, so that cash lines do not all meet in one task.
     """
-    spread = F.concat(F.lit("\0"), F.pmod(F.xxhash64("fund", "market_value", "realised_pl"), F.lit(4096)))
-    keyed = with_instrument_key(positions).withColumn("_id", F.coalesce("instrument_id", spread))
+    return F.coalesce(identifier, F.concat(
+        F.lit("\0"), F.pmod(F.xxhash64("fund", "market_value", "realised_pl"), F.lit(4096))))
+
+
+def _without_price(positions: DataFrame, monthly: DataFrame) -> DataFrame:
+    keyed = with_instrument_key(positions).withColumn("_id", spread_nulls(F.col("instrument_id")))
     keys = monthly.select(F.col("instrument_id").alias("_id"), "year", "month")
-    return (keyed.join(keys, ["_id", "year", "month"], "left_anti")
+    return keyed.join(keys, ["_id", "year", "month"], "left_anti").drop("_id")
+
+
+def unpriced_positions(positions: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Positions the price join drops, with the reason."""
+    return (_without_price(positions, monthly)
             .select("fund", "year", "month", "asset_class", "instrument_id", "realised_pl",
                     "market_value",
                     F.when(F.col("instrument_id").isNull(), F.lit("no_identifier"))
                     .otherwise(F.lit("no_price")).alias("reason")))
 
 
+def _spelling(identifier: Column) -> Column:
+    """An identifier without spaces at its ends and in upper case; null if nothing is left."""
+    return F.nullif(F.translate(F.trim(identifier), ascii_lowercase, ascii_uppercase), F.lit(""))
+
+
+def recoverable_positions(positions: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Unpriced positions whose symbol or security identifier is a priced one, spelt differently.
+
+    A match of the symbol goes before one of the security identifier; of several priced
+    instruments with one spelling the smallest identifier counts.
+    """
+    spelt = (monthly.groupBy(_spelling(F.col("instrument_id")).alias("_id"), "year", "month")
+             .agg(F.min(F.struct("instrument_id", "eom_price")).alias("match")))
+    rows = _without_price(positions, monthly)
+    for name in ("symbol", "security_id"):
+        rows = (rows.withColumn("_id", spread_nulls(_spelling(F.col(name))))
+                .join(spelt.withColumnRenamed("match", f"by_{name}"), ["_id", "year", "month"], "left").drop("_id"))
+    match = F.coalesce("by_symbol", "by_security_id")
+    return rows.where(match.isNotNull()).select(
+        "fund", "year", "month", "asset_class", "symbol", "security_id", "realised_pl",
+        match["instrument_id"].alias("matched_id"), match["eom_price"].alias("eom_price"))
+
+
 def price_coverage_by_month(positions: DataFrame, monthly: DataFrame) -> DataFrame:
     """Positions per month, with an identifier and with a price.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundrecon.operators import holdings, performance
+from fundrecon.operators.late_files import file_values, late_file_impact as _impact
 from fundrecon.plans.run import run_for
 
 
@@ -79,3 +80,10 @@ def approx_distinct_instruments_per_fund(spark: SparkSession, folder: str) -> Da
 
 def approx_top_held_instruments(spark: SparkSession, folder: str) -> DataFrame:
     return holdings.approx_top_held_instruments(run_for(spark, folder).positions)
+
+
+def late_file_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Months already reported that changed in the next report because files arrived late."""
+    run = run_for(spark, folder)
+    return _impact(file_values(run.tables.stored_positions, run.ingested, run.monthly), run.decided_files,
+                   run.tables.table("report_runs"))
