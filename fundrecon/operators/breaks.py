@@ -105,18 +105,16 @@ def sampled_break_audit(breaks: DataFrame, fraction: float = 0.01, seed: int = 1
 
     breaks must carry ``position_uid``.  Each row is kept when a seeded hash
     of its identity falls under ``fraction``, so the sample does not depend
-    on partitioning.  A fund-month with no kept row gets its row with the
-    smallest hash; that pick is a group limit, so no group is gathered whole.
+    on partitioning.  A fund-month whose smallest hash is above that gets the
+    row that has it; the pick is a group limit, so no group is gathered whole.
     """
     scale = 1 << 40
     h = F.pmod(F.xxhash64(F.lit(seed), F.col("position_uid")), F.lit(scale))
-    hashed = breaks.withColumn("_h", h)
-    kept = hashed.filter(F.col("_h") < F.lit(int(fraction * scale)))
-    period = ["fund", "year", "month"]
-    kept_periods = kept.select(*period).distinct()
-    w = Window.partitionBy(*period).orderBy("_h", "position_uid")
+    hashed, limit = breaks.withColumn("_h", h), F.lit(int(fraction * scale))
+    kept = hashed.filter(F.col("_h") < limit)
+    w = Window.partitionBy("fund", "year", "month").orderBy("_h", "position_uid")
     fallback = (hashed.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1)
-                .join(kept_periods, period, "left_anti").drop("_n"))
+                .filter(F.col("_h") >= limit).drop("_n"))
     return kept.unionByName(fallback).select(*BREAK_COLUMNS)
 
 

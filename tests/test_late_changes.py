@@ -3,7 +3,7 @@
 from datetime import date, datetime
 
 from fundrecon.operators.attribution import redated_files
-from fundrecon.operators.breaks import stale_fund_prices
+from fundrecon.operators.breaks import sampled_break_audit, stale_fund_prices
 from fundrecon.operators.late_files import late_file_impact
 from fundrecon.operators.positions import recoverable_positions, unpriced_positions
 
@@ -72,3 +72,14 @@ def test_a_late_file_changes_the_next_report(spark):
     runs = spark.createDataFrame([(9, datetime(2023, 2, 15)), (4, datetime(2023, 3, 15)), (5, None), (6, datetime(2023, 4, 15))],
                                  "run_id long, written_at timestamp")
     assert rows(late_file_impact(values, files, runs)) == [(4, 2023, 1, 1, 110.0, 230.0, ["Ann"], ["Bob"])]
+
+
+def test_a_sample_covers_every_fund_month(spark):
+    breaks = spark.range(3000).selectExpr(
+        "concat('F', id % 30) fund", "'Equities' asset_class", "'A' instrument_id", "2023 year", "1 month",
+        "cast(id as double) price_break", "cast(id as string) position_uid")
+    none = sampled_break_audit(breaks, fraction=0.0).groupBy("fund").count().collect()
+    assert len(none) == 30 and {r["count"] for r in none} == {1}
+    some = sampled_break_audit(breaks, fraction=0.1)
+    assert 200 < some.count() < 400 and some.distinct().count() == some.count()
+    assert sampled_break_audit(breaks, fraction=1.0).count() == 3000
