@@ -24,13 +24,18 @@ from fundrecon.llm.text_duplicates import near_duplicates
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any letter; documents without a language get the predicted one."""
     found = with_language(docs, docs).where(F.col("lang_pred") != UNDETERMINED)
-    return found.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    lang = F.coalesce("row.lang", "lang_pred")
+    return found.select(F.col("row").withField("lang", lang).alias("row")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of every group that shares 0.8 of its five-word shingles."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the first document of every group that shares 0.8 of its five-word shingles.
+
+    Rows that repeat an id stay or go together. Documents without an id can't be named as the
+    copy of another and stay.
+    """
+    dropped = near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
