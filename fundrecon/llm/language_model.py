@@ -132,9 +132,11 @@ def _scorer(held: Broadcast):
         letters = arcs[_contexts(symbols)] - other * (symbols == _OTHER)
         score = _sums(arc, words) + _sums(letters, rows) + failure * np.array(rare_sizes)
         flat = pa.array([word for row in rare for word in row], pa.binary())
+        fallback = failure + _sums(letters, np.append(0, np.flatnonzero(symbols == _GAP) + 1))
+        looked_up = pa.StructArray.from_arrays([pa.array(_hashes(flat)), pa.array(fallback)], ["hash", "fallback"])
         return {"words": pa.array(sizes, pa.int64()), "common": pa.array(_sums(known, words).astype(np.int64)),
                 "common_log": pa.array(_sums(np.log10(counts + 1), words)), "score": pa.array(score),
-                "rare": pa.ListArray.from_arrays(pa.array(_ends(rare_sizes), pa.int32()), pa.array(_hashes(flat)))}
+                "rare": pa.ListArray.from_arrays(pa.array(_ends(rare_sizes), pa.int32()), looked_up)}
     return describe
 
 
@@ -152,14 +154,14 @@ def language_model_scores(docs: DataFrame, training: DataFrame, text_column: str
 
     Returns ``row`` (the document's own columns as a struct), ``n_tokens`` (words and one end),
     ``n_known`` (tokens that training has), ``train_tokens``, ``base_score`` (add-one unigram
-    model over tokens) and ``score``, the automaton's probability of the text. Its arcs read a
-    frequent word at once; any other word takes the failure arc and is spelled, character by
-    character, with further failure arcs to shorter contexts. Both learn from all training words,
-    the spelling from each distinct word once, since it is for rare and new words.
+    model over tokens) and ``score``, the automaton's probability of the text. It has an arc for
+    every training word; a new word takes the failure arc and is spelled, character by character,
+    with further failure arcs to shorter contexts. The spelling learns from all training words.
     Characters beyond the most frequent share one symbol, and each of them costs the same.
 
-    Only ``COMMON_WORDS`` counts and an automaton of fixed size are broadcast. Rare words, which
-    no text has very often, are looked up by a join. Null and blank texts have only the end.
+    Only ``COMMON_WORDS`` word arcs and an automaton of fixed size are broadcast. The arcs of rarer
+    words, which no text has very often, reach the texts by a join that puts them in the place of
+    the spelling, so scores don't depend on how many are broadcast. Null and blank texts have only the end.
     Without training texts all tokens are unknown and all symbols equally likely.
     """
     context = docs.sparkSession.sparkContext
@@ -183,15 +185,17 @@ def language_model_scores(docs: DataFrame, training: DataFrame, text_column: str
 
     common = {bytes(row["word"]): row["n"]
               for row in counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toLocalIterator()}
-    left = 1 - (sum(common.values()) + texts - _DISCOUNT * (len(common) + (texts > 0))) / max(train_tokens, 1)
+    failure = float(np.log10(_DISCOUNT * kinds / train_tokens)) if train_tokens else 0.0
     letters = automaton(filled, arc_counts[filled])
     end = np.log10((texts - _DISCOUNT) / train_tokens) if texts else letters[0]
-    model = context.broadcast((common, train_tokens, np.log10(left), symbol_of, letters, np.log10(CODE_POINTS - SYMBOLS)))
+    model = context.broadcast((common, train_tokens, failure, symbol_of, letters, np.log10(CODE_POINTS - SYMBOLS)))
 
     scored = saved(annotated(docs, text_column, "words long, common long, common_log double, score double, "
-                             "rare array<long>", _scorer(model)).withColumn("key", F.monotonically_increasing_id()))
-    rare = (scored.select("key", F.explode("rare").alias("hash")).join(counts.select("hash", "n"), "hash")
-            .groupBy("key").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log")))
+                             "rare array<struct<hash: long, fallback: double>>", _scorer(model)).withColumn("key", F.monotonically_increasing_id()))
+    arc = F.log10((F.col("n") - _DISCOUNT) / train_tokens)
+    rare = (scored.select("key", F.inline("rare")).join(counts.select("hash", "n"), "hash")
+            .groupBy("key").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log"),
+                                F.sum(arc - F.col("fallback")).alias("rare_gain")))
     tokens = F.col("words") + 1
     return scored.join(rare, "key", "left").select(
         "row", tokens.alias("n_tokens"),
@@ -199,4 +203,4 @@ def language_model_scores(docs: DataFrame, training: DataFrame, text_column: str
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("common_log") + F.coalesce("rare_log", F.lit(0.0)) + float(np.log10(texts + 1))
          - tokens * float(np.log10(train_tokens + kinds + 1))).alias("base_score"),
-        (F.col("score") + float(end)).alias("score"))
+        (F.col("score") + F.coalesce("rare_gain", F.lit(0.0)) + float(end)).alias("score"))

@@ -102,6 +102,8 @@ def test_unigram_scores_equal_a_plain_count(spark, texts, common, monkeypatch):
         assert isclose(row["base_score"], expected, rel_tol=1e-9)
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), sum(counts[x] > 0 for x in own), total)
         assert np.isfinite(row["score"]) and row["score"] < 0
+        if row["n_known"] == len(own):
+            assert isclose(row["score"], sum(log10((counts[x] - 0.75) / total) for x in own), rel_tol=1e-6)
 
 
 def test_automaton_gives_probabilities():
