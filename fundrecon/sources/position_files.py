@@ -10,19 +10,19 @@ lines in earlier blocks plus its position in its block.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from fundrecon.operators.lines import scan_position_lines
-from fundrecon.schemas import RAW_LINE_FIELDS, RAW_LINE_SCHEMA
+from fundrecon.schemas import RAW_LINE_FIELDS
 
 # A monthly file may be copied in long after it was written; the file
 # source must not skip it for being old.
 MAX_FILE_AGE = "36500d"
 
-RAW_LINE_DDL = ", ".join(f"{f.name} STRING" for f in RAW_LINE_SCHEMA.fields)
-
 
 def _with_metadata(df: DataFrame) -> DataFrame:
     return df.select("value", F.col("_metadata.file_path").alias("file_path"),
@@ -67,12 +67,16 @@ def landing_file_list(numbered: DataFrame) -> DataFrame:
     return numbered.groupBy("file_path").agg(F.max("arrival").alias("arrival"))
 
 
-def raw_data_lines(numbered: DataFrame) -> DataFrame:
-    """Data lines (header skipped) as the eight raw text fields, with file_path and line_no."""
+def raw_data_lines(numbered: DataFrame, fields: Sequence[str] = RAW_LINE_FIELDS) -> DataFrame:
+    """Data lines (header skipped) as raw text fields, with file_path and line_no.
+
+    Fields that a line doesn't have are null.
+    """
+    ddl = ", ".join(f"`{name}` STRING" for name in fields)
     parsed = (numbered.filter(F.col("line_index") >= 1)
               .select("file_path", F.col("line_index").alias("line_no"),
-                      F.from_csv(F.col("value"), RAW_LINE_DDL, {"escape": "\""}).alias("_f")))
-    return parsed.select("file_path", "line_no", *[F.col(f"_f.{n}").alias(n) for n in RAW_LINE_FIELDS])
+                      F.from_csv(F.col("value"), ddl, {"escape": "\""}).alias("_f")))
+    return parsed.select("file_path", "line_no", *[F.col(f"_f.`{n}`").alias(n) for n in fields])
 
 
 def scan_landing_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,3 +139,24 @@ def test_reports_keep_spaces_and_replace_the_folder(spark, tmp_path):
         write_csv_report(rows, path, headings)
     assert sorted(read_csv_report(spark, path, headings, rows.schema).collect()) == sorted(rows.collect())
     assert spark.read.text(path).where("value = 'KIND,PRICE'").count() >= 1
+
+
+def test_a_column_added_to_the_store_is_filled_from_then_on(spark, tmp_path):
+    landing, now = str(tmp_path / "landing"), time.time()
+    write_file(landing, "Magnum.31-01-2023.csv", [["Equities", "AAA", "A", "", "1", "2", "0", "2"]], now - 300)
+    store, job = make_job(spark, tmp_path)
+    job.run()
+    store.add_column("country", "string")
+    store.add_column("country", "string")
+    store.add_column("weight", "double")
+    write_file(landing, "Magnum.28-02-2023.csv",
+               [["Equities", "AAA", "A", "", "1", "2", "0", "2", " GB", "0.5"], ["Equities", "BBB", "B", "", "1", "2", "0", "2", ""],
+                ["Equities", "CCC", "C", "", "1", "2", "0", "2"]], now - 200, header=HEADER + ",COUNTRY,WEIGHT")
+    write_file(landing, "Nobody.28-02-2023.csv", [["Equities", "AAA", "A", "", "1", "2", "0", "2", "FR", "x"]], now - 100)
+    job.run()
+    rows = appended_rows(store)
+    assert rows.columns[9:13] == ["market_value", "country", "weight", "fund"]
+    assert sorted((r.month, r.symbol, r.country, r.weight) for r in rows.collect()) == [
+        (1, "AAA", None, None), (2, "AAA", " GB", 0.5), (2, "BBB", None, None), (2, "CCC", None, None)]
+    assert store.read().filter("symbol = 'OLD' and country is null").count() == 1
+    assert [(r.country, r.weight) for r in read_quarantine(spark, job.quarantine_dir, ["country", "weight"]).collect()] == [("FR", "x")]
