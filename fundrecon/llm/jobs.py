@@ -64,7 +64,7 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under models of the corpus; a seventh is held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(_share(7) == 2, F.lit(False))
-    scores = language_model_scores(docs, docs.where(~held_out))
+    scores = language_model_scores(docs, ~held_out, keep=["doc_id"])
     return scores.select("row.doc_id", *scores.columns[1:]).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 

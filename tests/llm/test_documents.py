@@ -88,14 +88,18 @@ def test_passages_are_found_whole_and_only_there(spark, texts):
     assert decontaminated(docs, items.limit(0)).count() == docs.count()
 
 
-@pytest.mark.parametrize("common", [1 << 17, 3])
-def test_unigram_scores_equal_a_plain_count(spark, texts, common, monkeypatch):
+@pytest.mark.parametrize(("common", "apart"), [(1 << 17, True), (3, True), (3, False)])
+def test_scores_equal_a_plain_count_of_words_and_pairs(spark, texts, common, apart, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON_WORDS", common)
+    monkeypatch.setattr(language_model, "TOP_WORDS", min(common, 40))
+    monkeypatch.setattr(language_model, "SHARD_PAIRS", 500)
     docs = documents(spark, texts)
-    found = language_model_scores(docs, docs.where("doc_id % 2 = 0")).collect()
+    found = language_model_scores(docs, docs.where("doc_id % 2 = 0") if apart else F.expr("doc_id % 2 = 0")).collect()
     tokens = {k: [*(text or "").encode().lower().split(), None] for k, text in enumerate(texts)}
     counts = Counter(x for k, row in tokens.items() if k % 2 == 0 for x in row)
-    total = sum(counts.values())
+    pairs = Counter(x for k, row in tokens.items() if k % 2 == 0 for x in zip([None, *row], row, strict=False))
+    total, prior = sum(counts.values()), language_model.PRIOR
+    assert len(found) == len(texts)
     for row in found:
         own = tokens[row["row"]["doc_id"]]
         expected = sum(log10((counts[x] + 1) / (total + len(counts) + 1)) for x in own)
@@ -103,7 +107,16 @@ def test_unigram_scores_equal_a_plain_count(spark, texts, common, monkeypatch):
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), sum(counts[x] > 0 for x in own), total)
         assert np.isfinite(row["score"]) and row["score"] < 0
         if row["n_known"] == len(own):
-            assert isclose(row["score"], sum(log10((counts[x] - 0.75) / total) for x in own), rel_tol=1e-6)
+            expected = sum(log10((pairs[v, w] + prior * (counts[w] - 0.75) / total) / (counts[v] + prior))
+                           for v, w in zip([None, *own], own, strict=False))
+            assert isclose(row["score"], expected, rel_tol=1e-6)
+
+
+def test_order_of_words_changes_the_score(spark):
+    docs = spark.createDataFrame([(k, "the cat sat on a mat") for k in range(20)] + [(20, "mat a on sat cat the")],
+                                 "doc_id long, text string")
+    score = {row["row"]["doc_id"]: row["score"] for row in language_model_scores(docs, docs.where("doc_id < 20")).collect()}
+    assert score[0] > score[20] + 0.5
 
 
 def test_automaton_gives_probabilities():
