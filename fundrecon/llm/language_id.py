@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fundrecon.llm.shared import annotated, utf8
 from fundrecon.llm.symbols import CODE_POINTS, code_points, squeezed
 
-#: Labelled documents per language whose excerpts make its reference text, and characters of each.
+#: Distinct labelled texts per language whose excerpts make its reference text, and characters of each.
 SAMPLES, EXCERPT = 64, 256
 #: Returned for texts without any letter.
 UNDETERMINED = "und"
@@ -128,7 +128,7 @@ def _judge(held: Broadcast):
 
 
 def labelled_samples(docs: DataFrame, text_column: str = "text", language_column: str = "lang") -> dict[str, list[str]]:
-    """Excerpts of up to ``SAMPLES`` documents for every language among the labels, chosen by hash.
+    """Excerpts of up to ``SAMPLES`` distinct texts for every language among the labels, chosen by hash.
 
     An excerpt is ``EXCERPT`` characters from a place that the hash also picks.
     """
@@ -136,7 +136,8 @@ def labelled_samples(docs: DataFrame, text_column: str = "text", language_column
     place = F.pmod(F.shiftright(chosen, 8), F.greatest(F.length(text) - EXCERPT, F.lit(1)))
     excerpts = (docs.where(text.rlike(r"\p{L}") & F.col(language_column).isNotNull())
                 .select(F.col(language_column).alias("language"), chosen.alias("chosen"),
-                        text.substr(place.cast("int") + 1, F.lit(EXCERPT)).alias("excerpt")))
+                        text.substr(place.cast("int") + 1, F.lit(EXCERPT)).alias("excerpt"))
+                .dropDuplicates(["language", "chosen"]))
     order = F.row_number().over(Window.partitionBy("language").orderBy("chosen", "excerpt"))
     samples: dict[str, list[str]] = {}
     for row in excerpts.withColumn("place", order).where(F.col("place") <= SAMPLES).orderBy("language", "place").collect():

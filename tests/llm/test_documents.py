@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from fundrecon.llm import language_model, text_duplicates
 from fundrecon.llm.decontamination import benchmark_matches, decontaminated
-from fundrecon.llm.language_id import UNDETERMINED, with_language
+from fundrecon.llm.language_id import SAMPLES, UNDETERMINED, labelled_samples, with_language
 from fundrecon.llm.language_model import language_model_scores
 from fundrecon.llm.packing import packed
 from fundrecon.llm.text_duplicates import near_duplicates
@@ -158,6 +158,12 @@ def test_languages_of_held_out_texts(spark):
     assert with_language(docs, docs.limit(0)).where(F.col("lang_pred") != UNDETERMINED).count() == 0
 
 
+def test_copies_take_one_place_in_the_language_sample(spark):
+    texts = [f"text {'abcdefgh'[k]}" for k in range(8)]
+    docs = spark.createDataFrame([(text, "xx") for text in texts for _ in range(SAMPLES)], "text string, lang string")
+    assert sorted(labelled_samples(docs)["xx"]) == texts
+
+
 def test_hashes_are_those_of_the_whole_set(spark):
     """Equal words hash alike wherever a batch places them."""
     from fundrecon.llm.words import NOT_SPACE, hash_words
