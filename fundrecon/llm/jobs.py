@@ -13,12 +13,15 @@ from fundrecon.llm.language_id import with_language
 from fundrecon.llm.language_model import language_model_scores
 from fundrecon.llm.packing import packed
 from fundrecon.llm.personal_data import personal_spans
+from fundrecon.llm.prefix_trie import end_digests, prefix_trie
+from fundrecon.llm.repeated_passages import without_repeated_passages
 from fundrecon.llm.secret_scan import KNOWN, labelled_strings, secret_spans, train
 from fundrecon.llm.shared import read_table
 from fundrecon.llm.spans import count_kind, joined
 from fundrecon.llm.text_duplicates import near_duplicates
 from fundrecon.llm.vector_duplicates import near_duplicate_vectors
 from fundrecon.llm.web_archive import derived_records
+from fundrecon.llm.whitening import fit_whitening, fixed_point, whitened
 
 
 def _share(parts: int) -> Column:
@@ -96,3 +99,29 @@ def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
 def page_records(spark: SparkSession, folder: str) -> DataFrame:
     """Metadata and text records of every archived page."""
     return derived_records(read_table(spark, folder, "pages")).select("response.page_id", "*").drop("response")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 13 words that an earlier one has."""
+    found = without_repeated_passages(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 directions in which embeddings differ most, scaled to unit variance."""
+    rows = read_table(spark, folder, "embeddings").select("vec_id", fixed_point(F.col("embedding")).alias("x")).where("x is not null")
+    fitted = fit_whitening(rows, "x")
+    shares = F.lit([float(v / fitted.total_variance) for v in fitted.variances] if fitted else []).cast("array<double>")
+    return (whitened(rows, "x", fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.count if fitted else 0).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(shares, "place").alias("explained"),
+                    F.lit(fitted.identity_error if fitted else 0.0).alias("identity_error")))
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every beginning that conversations share, with a digest of the ids of those that end there."""
+    nodes, ends = prefix_trie(turns, conversations)
+    digests = end_digests(ends).withColumnRenamed("node_conv_id", "conv_id")
+    return nodes.join(digests, ["conv_id", "depth"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"))

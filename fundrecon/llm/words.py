@@ -6,7 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-_LOWER = np.arange(256, dtype=np.uint8)
+_AS_GIVEN = np.arange(256, dtype=np.uint8)
+_LOWER = _AS_GIVEN.copy()
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 #: Bytes of words that white space (space, tab to carriage return) separates.
@@ -51,14 +52,15 @@ def _tables(count: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[size]
 
 
-def hash_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) -> Words:
-    """Hash every word of each row, A-Z lowered; equal words have equal hashes everywhere.
+def hash_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray, *, lower: bool = True) -> Words:
+    """Hash every word of each row, A-Z lowered if asked; equal words have equal hashes everywhere.
 
     ``data`` and ``bounds`` are a column's bytes and row boundaries; ``word_bytes`` tells for
     each byte value whether it belongs to words. A word's hash is a polynomial over its bytes,
     taken from running sums, so no step loops over words.
     """
     found, firsts = [], []
+    letters = _LOWER if lower else _AS_GIVEN
     at = 0
     while at < len(data):
         end = min(at + _PIECE, len(data))
@@ -78,7 +80,7 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) ->
         starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
         powers, inverse = _tables(len(piece))
         sums = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum((_LOWER[piece].astype(np.uint64) + np.uint64(1)) * powers[:len(piece)], out=sums[1:])
+        np.cumsum((letters[piece].astype(np.uint64) + np.uint64(1)) * powers[:len(piece)], out=sums[1:])
         found.append(mix((sums[ends] - sums[starts]) * inverse[starts]))
         firsts.append(starts + at)
         at = end
