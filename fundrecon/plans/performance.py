@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundrecon.operators import holdings, performance
+from fundrecon.operators.daily_value import daily_fund_value as _daily_fund_value
 from fundrecon.operators.late_files import file_values, late_file_impact as _impact
 from fundrecon.plans.run import run_for
 
@@ -21,6 +22,12 @@ def best_fund_per_month(spark: SparkSession, folder: str) -> DataFrame:
     return performance.best_fund_per_month(run_for(spark, folder).returns)
 
 
+def daily_fund_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fund's value on every price day between its month-end reports."""
+    run = run_for(spark, folder)
+    return _daily_fund_value(run.positions, run.unified)
+
+
 def fund_rank_per_month(spark: SparkSession, folder: str) -> DataFrame:
     return performance.fund_rank_per_month(run_for(spark, folder).returns)
 

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from fundrecon.functions.text import percent_decode
 from fundrecon.operators.lines import scan_position_lines
 from fundrecon.schemas import RAW_LINE_FIELDS
 
@@ -67,6 +68,22 @@ def landing_file_list(numbered: DataFrame) -> DataFrame:
     return numbered.groupBy("file_path").agg(F.max("arrival").alias("arrival"))
 
 
+def _same_path(uri: Column) -> Column:
+    """One spelling for a file's URI: percent-decoded, and with one slash after the scheme instead of three."""
+    return F.regexp_replace(percent_decode(uri), "^([A-Za-z0-9+.-]+):/+", "$1:/")
+
+
+def with_landing_times(files: DataFrame, listing: DataFrame, column: str = "arrival") -> DataFrame:
+    """Take each file's arrival from ``listing(file_path, landed_at)``, the first one if it has several.
+
+    A copied file often keeps the modification time of its original, so that time says little
+    about when the file arrived; it only counts for files that the listing doesn't have.
+    """
+    landed = listing.groupBy(_same_path(F.col("file_path")).alias("_path")).agg(F.min("landed_at").alias("_landed"))
+    return (files.withColumn("_path", _same_path(F.col("file_path"))).join(landed, "_path", "left")
+            .withColumn(column, F.coalesce("_landed", column)).drop("_path", "_landed"))
+
+
 def raw_data_lines(numbered: DataFrame, fields: Sequence[str] = RAW_LINE_FIELDS) -> DataFrame:
     """Data lines (header skipped) as raw text fields, with file_path and line_no.
 
