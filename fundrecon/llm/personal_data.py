@@ -55,22 +55,25 @@ def personal_spans(text: Column) -> Column:
     """E-mail and IP addresses, card, phone, account and national numbers, by kind and then start.
 
     Cards must pass the Luhn check and accounts the mod-97 check. ``score`` grows with a fitting
-    word nearby. Kinds without any check of their own need such a word. Null texts have no spans.
+    word nearby, before or after; spans below ``LEAST_SCORE`` are left out, which are national
+    numbers without such a word, as nothing else tells them from part numbers. Null and empty
+    texts have no spans.
     """
     text = F.coalesce(text, F.lit(""))
 
     def spans(kind: str, pattern: str, keep=None, hint: str | None = None) -> Column:
-        def score(_: Column, before: Column) -> Column:
-            near = F.substring(before, -_NEAR, _NEAR).rlike(CONTEXT[kind])
+        def score(_: Column, before: Column, after: Column) -> Column:
+            near = F.concat(F.substring(before, -_NEAR, _NEAR), F.lit(" "), F.substring(after, 1, _NEAR)).rlike(CONTEXT[kind])
             return F.lit(SCORES[kind]) + F.when(near, 0.2).otherwise(0.0)
 
-        return pattern_spans(text, pattern, kind, keep, score, hint)
+        found = pattern_spans(text, pattern, kind, keep, score, hint)
+        return found if SCORES[kind] >= LEAST_SCORE else F.filter(found, lambda x: x["score"] >= LEAST_SCORE)
 
     small = r"^0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9][0-9]?)?$"
     return F.concat(
         spans("email", EMAIL, hint="@"),
-        spans("ip", IP, lambda match, _: F.forall(F.split(match, r"\."), lambda part: part.rlike(small))),
-        spans("card", CARD, lambda match, _: F.length(_digits(match)).between(16, 19) & luhn(_digits(match))),
-        spans("phone", PHONE, lambda match, _: F.length(_digits(match)).between(8, 15), hint="+"),
-        spans("iban", IBAN, lambda match, _: mod_97(F.regexp_replace(match, " ", ""))),
-        spans("national_id", NATIONAL_ID, lambda _, before: F.substring(before, -_NEAR, _NEAR).rlike(CONTEXT["national_id"])))
+        spans("ip", IP, lambda match: F.forall(F.split(match, r"\."), lambda part: part.rlike(small))),
+        spans("card", CARD, lambda match: F.length(_digits(match)).between(16, 19) & luhn(_digits(match))),
+        spans("phone", PHONE, lambda match: F.length(_digits(match)).between(8, 15), hint="+"),
+        spans("iban", IBAN, lambda match: mod_97(F.regexp_replace(match, " ", ""))),
+        spans("national_id", NATIONAL_ID))

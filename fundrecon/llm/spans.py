@@ -8,31 +8,48 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPAN = "struct<kind: string, start: int, end: int, score: double>"
+#: Matches that are placed together.
+BLOCK = 256
 
 
-def pattern_spans(text: Column, pattern: str, kind: str, keep: Callable[[Column, Column], Column] | None = None,
-                  score: Callable[[Column, Column], Column] | float = 1.0, hint: str | None = None) -> Column:
+def pattern_spans(text: Column, pattern: str, kind: str, keep: Callable[[Column], Column] | None = None,
+                  score: Callable[[Column, Column, Column], Column] | float = 1.0, hint: str | None = None) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` as an array of spans.
 
-    Positions count code points, the end is exclusive. ``keep`` and ``score`` take the matched
-    text and the text since the match before it: whether the match stays, and a number for it. Where ``hint`` is given, only texts that contain it are searched.
+    Positions count code points, the end is exclusive. ``keep`` tells of a matched text whether it
+    stays. ``score`` gives a number for the match, the text since the match before it and the text
+    up to the next one. Where ``hint`` is given, only texts that contain it are searched.
+
+    Matches are placed a block at a time, so the work grows with their number, not with its square.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
-    rated = score if callable(score) else lambda match, before: F.lit(float(score))
-
-    def step(done: Column, match: Column, before: Column) -> Column:
-        start = done["at"] + F.length(before)
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(match)).alias("end"),
-                        rated(match, before).cast("double").alias("score"))
-        kept = F.array(span) if keep is None else F.when(keep(match, before), F.array(span)).otherwise(F.array().cast(f"array<{SPAN}>"))
-        return F.struct((start + F.length(match)).alias("at"), F.concat(done["spans"], kept).alias("spans"))
-
-    pairs = F.filter(F.arrays_zip(found.alias("match"), between.alias("before")), lambda x: x["match"].isNotNull())
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    spans = F.aggregate(pairs, start, lambda done, x: step(done, x["match"], x["before"]), lambda done: done["spans"])
-    some = text.rlike(pattern) if hint is None else text.contains(hint)
-    return F.when(some, spans).otherwise(F.array().cast(f"array<{SPAN}>"))
+    rated = score if callable(score) else lambda match, before, after: F.lit(float(score))
+    none = F.array().cast(f"array<{SPAN}>")
+
+    def step(done: Column, x: Column) -> Column:
+        start = done["at"] + F.length(x["before"])
+        end = start + F.length(x["match"])
+        span = F.array(F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"),
+                                rated(x["match"], x["before"], x["after"]).cast("double").alias("score")))
+        kept = span if keep is None else F.when(keep(x["match"]), span).otherwise(none)
+        return F.struct(end.alias("at"), F.concat(done["spans"], kept).alias("spans"))
+
+    def block_step(done: Column, block: Column) -> Column:
+        placed = F.aggregate(block, F.struct(done["at"].alias("at"), none.alias("spans")), step)
+        return F.transform(F.array(placed), lambda x: F.struct(
+            x["at"].alias("at"), F.array_append(done["blocks"], x["spans"]).alias("blocks")))[0]
+
+    def blocks(matches: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(matches) - 1) / BLOCK).cast("int")),
+                           lambda k: F.slice(matches, k * BLOCK + 1, BLOCK))
+
+    matches = F.filter(F.arrays_zip(found.alias("match"), between.alias("before"), F.slice(between, 2, 1 << 30).alias("after")),
+                       lambda x: x["match"].isNotNull())
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("blocks"))
+    placed = F.transform(F.array(matches), lambda x: F.aggregate(blocks(x), start, block_step, lambda done: F.flatten(done["blocks"])))[0]
+    some = text.rlike(pattern) if hint is None else text.contains(hint) & text.rlike(pattern)
+    return F.when(some, placed).otherwise(none)
 
 
 def count_kind(spans: Column, kind: str) -> Column:

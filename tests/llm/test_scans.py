@@ -2,13 +2,17 @@
 
 import json
 import re
+import string
+import time
+import uuid
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fundrecon.llm.chat import maximal_conversations
 from fundrecon.llm.personal_data import personal_spans
-from fundrecon.llm.secret_scan import labelled_strings, secret_spans, train
+from fundrecon.llm.secret_scan import KNOWN, LEAST_RATIO, labelled_strings, secret_spans, train
 from fundrecon.llm.spans import joined, replaced
 from fundrecon.llm.vector_duplicates import near_duplicate_vectors
 from fundrecon.llm.web_archive import derived_records, warc_text
@@ -21,32 +25,93 @@ def found(spark, texts, spans):
     return [row["all"] for row in rows], [row["masked"] for row in rows]
 
 
-def test_secrets(spark):
+def words(rng, number):
+    """Long made-up words in which vowels and consonants take turns."""
+    return ["".join(rng.choice(list("bdfglmnrst" if k % 2 else "aeiou")) for k in range(rng.integers(16, 24))) for _ in range(number)]
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    corpus = " ".join([*words(np.random.default_rng(1), 2000), "internationalization communicationsofficer"])
+    return train(labelled_strings(spark.createDataFrame([(corpus,), (corpus,), (None,), ("",)], "text string")))
+
+
+def test_secrets(spark, model):
     # Invented credentials.
     texts = ["é Password: 'abcdefghijkl' and token=short", "AKIA" + "A1" * 7, None, "", "x" * 50_000,
              "0123456789abcdef0", "key q7Zx9Kf2Lw8Rt5Vb3Nm1Pc6Yd4 here", "internationalization of communications"]
-    rng = np.random.default_rng(1)
-    letters = np.array(list("abcdefghijklmnopqrstuvwxyz0123456789"))
-    samples = [("".join(rng.choice(letters, 30)), True) for _ in range(300)]
-    samples += [(word * 2, False) for word in ["internationalization", "communicationsofficer", "representation"] * 100]
-    ratios = train(spark.createDataFrame(samples, "value string, random boolean"))
-    spans, masked = found(spark, texts, secret_spans(F.col("text"), ratios))
+    spans, masked = found(spark, texts, secret_spans(F.col("text"), model))
     assert spans == ["assign:2:25", "access:0:18", "", "", "", "hex:0:17", "random:4:30", ""]
     assert masked[0] == "é [assign]' and token=short" and masked[2] is None and masked[6] == "key [random] here"
-    labelled = labelled_strings(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
-    assert ("abcdefghijkl", True) in labelled and ("internationalization", False) in labelled
     empty = train(spark.createDataFrame([], "value string, random boolean"))
-    assert set(empty) == {0.0}
+    assert set(empty.ratios) == {0.0} and empty.least == LEAST_RATIO
+    assert spark.createDataFrame([], "text string").select(secret_spans(F.col("text"), model)).collect() == []
+
+
+def test_random_strings_are_told_from_identifiers(spark, model):
+    # Invented keys, new to the model, and identifiers of words that it hasn't seen.
+    rng = np.random.default_rng(9)
+    alphabets = [string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits]
+    keys = ["".join(rng.choice(list(rng.choice(alphabets)), rng.integers(20, 40))) for _ in range(300)]
+    new = words(rng, 300)
+    plain = [*new, *(f"{w[:6]}_{w[6:11]}_{w[11:]}" for w in new), *(f"/{w[:5]}/{w[5:]}/{n}" for n, w in enumerate(new)),
+             *(w[:6] + w[6:].capitalize() for w in new), *(str(uuid.UUID(int=int(rng.integers(1 << 62)) << 60)) for _ in range(100)), "=" * 50, "ab" * 20]
+    hits = []
+    for texts in (keys, plain):
+        rows = spark.createDataFrame([(f"see {t} here",) for t in texts], "text string").select(
+            F.exists(secret_spans(F.col("text"), model), lambda x: x["kind"] == "random").alias("hit")).collect()
+        hits.append(sum(row["hit"] for row in rows) / len(texts))
+    assert hits[0] >= 0.95 and hits[1] <= 0.002
+
+
+def python_spans(kind, pattern, text, keep=lambda match: True):
+    return [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text) if keep(m)]
+
+
+def luhn_valid(digits):
+    return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def test_known_formats_equal_plain_patterns(spark, model):
+    # Pieces of invented secrets and personal data, put together at random.
+    rng = np.random.default_rng(4)
+    pieces = ["password", "API_key", "token", ":", "=", " ", '"', "AKIA", "A1B2C3D4E5F6A7", "0123456789abcdef", "deadbeef", "é", "🙂", "x.y", "@", "a-b",
+              ".org", ".", "1.2.3.4", "255", "4111 1111 1111 1111", "4111111111111112", "-", "+", "(030)", "12345678", "9", "\n", "mail"]
+    texts = ["".join(rng.choice(pieces, rng.integers(1, 40))) for _ in range(400)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, text string").select(
+        "k", joined(F.filter(secret_spans(F.col("text"), model), lambda x: x["kind"].isin(KNOWN))).alias("secret"),
+        joined(F.filter(personal_spans(F.col("text")), lambda x: x["kind"].isin("email", "ip", "card", "phone"))).alias("personal"))
+    got = {row["k"]: (row["secret"], row["personal"]) for row in rows.collect()}
+    assign = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    for k, text in enumerate(texts):
+        secrets = [*python_spans("assign", assign, text, lambda m: len(m[2]) >= 12),
+                   *python_spans("access", "AKIA[A-Z0-9]+", text, lambda m: len(m[0]) >= 18),
+                   *python_spans("hex", "[0-9a-f]+", text, lambda m: len(m[0]) >= 16)]
+        secrets.sort(key=lambda x: int(x.split(":")[1]))
+        digits = [*python_spans("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text),
+                  *python_spans("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text, lambda m: all(int(x) <= 255 for x in m[0].split("."))),
+                  *python_spans("card", r"[0-9]([\x20-]?[0-9])+", text, lambda m: 16 <= len(d := re.sub("[^0-9]", "", m[0])) <= 19 and luhn_valid(d)),
+                  *python_spans("phone", r"\+[0-9][\x20().0-9-]+[0-9]", text, lambda m: 8 <= len(re.sub("[^0-9]", "", m[0])) <= 15)]
+        assert got[k] == (",".join(secrets), ",".join(digits)), text
+
+
+def test_very_many_matches_in_one_text(spark):
+    text = "ab@c.de, " * 200_000
+    started = time.monotonic()
+    spans = spark.createDataFrame([(text,)], "text string").select(personal_spans(F.col("text")).alias("s")).select(
+        F.size("s"), F.element_at("s", -1)["start"]).first()
+    assert tuple(spans) == (200_000, 9 * 199_999)
+    assert time.monotonic() - started < 60
 
 
 def test_personal_data(spark):
     # Invented people and numbers; card and account numbers only have valid check digits.
     texts = ["mail a.b@c-d.example.org_x@y.zz now", "1.2.3.4.5 and 300.1.1.1 and 001.2.3.255",
              "4111 1111-1111 1111, 4111111111111112", "+1 (555) 123-4567. +12", "IBAN GB82 WEST 1234 5698 7654 32.",
-             "ssn 123-45-6789", "part 123-45-6789", None, "a" * 60_000 + "@", "x@a" + ".b" * 20_000]
+             "ssn 123-45-6789", "part 123-45-6789", None, "123-45-6789 is my SSN", "a" * 60_000 + "@", "x@a" + ".b" * 20_000]
     spans, _ = found(spark, texts, personal_spans(F.col("text")))
     assert spans == ["email:5:24,email:24:31", "ip:0:7,ip:28:39", "card:0:19", "phone:0:17", "iban:5:32",
-                     "national_id:4:15", "", "", "", "email:0:40003"]
+                     "national_id:4:15", "", "", "national_id:0:11", "", "email:0:40003"]
 
 
 def test_vectors_equal_all_pairs(spark):
