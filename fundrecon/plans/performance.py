@@ -28,6 +28,11 @@ def daily_fund_value(spark: SparkSession, folder: str) -> DataFrame:
     return _daily_fund_value(run.positions, run.unified)
 
 
+def fund_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every two funds' portfolios is the same each month."""
+    return holdings.fund_overlap(run_for(spark, folder).priced)
+
+
 def fund_rank_per_month(spark: SparkSession, folder: str) -> DataFrame:
     return performance.fund_rank_per_month(run_for(spark, folder).returns)
 
