@@ -5,6 +5,7 @@ import re
 import string
 import time
 import uuid
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -160,3 +161,19 @@ def test_web_records(spark):
     assert len(got) == 6 and got[2, "conversion"]["content"] == ""
     head, body = text["file"].split("\r\n\r\n", 1)
     assert re.search(r"Content-Length: (\d+)", head)[1] == str(len(body.removesuffix("\r\n\r\n").encode()))
+
+
+def test_web_records_of_repeated_captures(spark):
+    # Invented captures: one page twice, without and with an id, and one without anything.
+    schema = "url string, html string, id string, sent map<string, string>, at timestamp, record_id string"  # the last name clashes
+    at = datetime(2023, 5, 6, 7, 8, 9)
+    rows = [("http://a.example/", "<p>x</p>", None, None, None, "old")] * 2 + [
+        ("http://a.example/", "<p>x</p>", "urn:uuid:1", {"Server": "a\r\nb", "Via": None}, at, "old"), (None,) * 6]
+    found = derived_records(spark.createDataFrame(rows, schema), record_id="id", headers="sent", date="at")
+    got = found.select("*", warc_text().alias("file")).collect()
+    assert len({row["record_id"] for row in got}) == len(got) == 8
+    assert len({row["refers_to"] for row in got}) == 3
+    dated = [row["file"] for row in got if row["refers_to"] == "urn:uuid:1"]
+    assert all("\r\nWARC-Date: 2023-05-06T07:08:09Z\r\n" in file and "\r\nSource-Header: Server: a b\r\n" in file for file in dated)
+    assert all(re.search(r"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", row["file"]) for row in got)
+    assert derived_records(spark.createDataFrame([], schema)).collect() == []
