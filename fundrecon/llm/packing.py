@@ -31,6 +31,10 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 _K1, _B = 1.2, 0.75
 
 
+#: Text that byte-level vocabularies reserve for the end of a document.
+END_OF_TEXT = "<|endoftext|>"
+
+
 class _WordIds(dict):
     """32-bit token ids of a word with a space before it."""
 
@@ -49,7 +53,8 @@ class Tokens:
     """Token ids of texts by a byte-level vocabulary in rank format, a word at a time.
 
     The vocabulary never merges across a space that white space doesn't follow, so a text's ids
-    are those of its words, and repeated words are looked up.
+    are those of its words, and repeated words are looked up. ``END_OF_TEXT`` is one token wherever
+    it stands; its id follows those of the ranks.
     """
 
     def __init__(self, ranks: list[tuple[bytes, int]]):
@@ -57,8 +62,12 @@ class Tokens:
         self.encode = encoding.encode_ordinary
         self.words = _WordIds(self.encode)
         self.double = re.compile(r" (?!\S)")
+        self.end = array("I", [len(ranks)]).tobytes()
 
     def __call__(self, text: str) -> bytes:
+        return self.end.join(map(self._plain, text.split(END_OF_TEXT))) if END_OF_TEXT in text else self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
         first, *rest = re.split(r" (?=\S)", text) if self.double.search(text) else text.split(" ")
         return array("I", self.encode(first)).tobytes() + b"".join(map(self.words.__getitem__, rest))
 

@@ -19,7 +19,7 @@ from fundrecon.llm.language_model import language_model_scores
 from fundrecon.llm.packing import packed
 from fundrecon.llm.text_duplicates import near_duplicates
 
-ODD = [None, "", " \n\t ", "word", "ÄÖ ß", "a b", "x" * 70_000, "two  spaces \n and lines ", "<|endoftext|> é🙂"]
+ODD = [None, "", " \n\t ", "word", "ÄÖ ß", "a b", "x" * 70_000, "two  spaces \n and lines ", "<|endoftext|> é🙂", "a <|endoftext|><|endoftext|>  b<|endoftext|>"]
 
 
 def sentence(rng: random.Random, words: int) -> list[str]:
@@ -129,7 +129,6 @@ def test_automaton_gives_probabilities():
 def test_pieces_rebuild_every_document(spark, texts):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     pieces = packed(documents(spark, texts).coalesce(1), f"{folder}/byte_bpe_50k.tiktoken", window=64).collect()
     for k, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
