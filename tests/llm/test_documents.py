@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from fundrecon.llm import language_model, text_duplicates
 from fundrecon.llm.decontamination import benchmark_matches, decontaminated
-from fundrecon.llm.language_id import SAMPLES, UNDETERMINED, labelled_samples, with_language
+from fundrecon.llm.language_id import SAMPLES, UNDETERMINED, labelled_samples, suffix_automaton, with_language
 from fundrecon.llm.language_model import language_model_scores
 from fundrecon.llm.packing import packed
 from fundrecon.llm.text_duplicates import near_duplicates
@@ -157,6 +157,34 @@ def test_languages_of_held_out_texts(spark):
     assert with_language(docs, docs.limit(0)).where(F.col("lang_pred") != UNDETERMINED).count() == 0
 
 
+def test_languages_of_every_script_and_foreign_texts(spark):
+    """Made-up texts: each language strings together words of letters from its own part of a script."""
+    rng = random.Random(3)
+    scripts = {"han a": 0x4E00, "han b": 0x5600, "hangul": 0xAC00, "latin": ord("a")}
+    words = {lang: ["".join(chr(first + rng.randrange(26 if lang == "latin" else 900)) for _ in range(3)) for _ in range(150)]
+             for lang, first in scripts.items()}
+    rows = [(k, "".join(rng.choices(words[lang], k=80)), lang) for k, lang in enumerate(sorted(scripts) * 50)]
+    foreign = [(1000 + k, "".join(chr(0x0531 + rng.randrange(38)) for _ in range(60)), None) for k in range(4)]
+    docs = spark.createDataFrame(rows + foreign, "doc_id long, text string, lang string")
+    found = {row["row"]["doc_id"]: row for row in with_language(docs, docs.where("doc_id < 120")).collect()}
+    assert [found[k]["lang_pred"] for k, _, _ in rows] == [lang for _, _, lang in rows]
+    assert {k for k, row in found.items() if row["foreign"]} == {k for k, _, _ in foreign}
+
+
+def test_automaton_reads_exactly_the_substrings():
+    rng = random.Random(5)
+    text = rng.choices(range(9), [9, 5, 3, 2, 1, 1, 1, 1, 1], k=400)
+    base, owner, target = suffix_automaton(text, 12)
+    held = {tuple(text[a:a + size]) for size in range(1, 7) for a in range(len(text) - size + 1)}
+    for size in (1, 2, 3, 6):
+        for asked in [rng.choices(range(12), k=size) for _ in range(300)] + [text[a:a + size] for a in range(300)]:
+            state = 1
+            for symbol in asked:
+                slot = base[state] + symbol
+                state = target[slot] if state and owner[slot] == state else 0
+            assert (state > 0) == (tuple(asked) in held)
+
+
 def test_copies_take_one_place_in_the_language_sample(spark):
     texts = [f"text {'abcdefgh'[k]}" for k in range(8)]
     docs = spark.createDataFrame([(text, "xx") for text in texts for _ in range(SAMPLES)], "text string, lang string")

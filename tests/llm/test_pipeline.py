@@ -42,6 +42,15 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, folder):
     assert all(new[k]["text"] == old[k]["text"] and new[k]["lang_pred"] == "old" for k in (1, 2, 10, None))
 
 
+def test_languages_mend_labels_and_reject_foreign_texts(spark):
+    other = str.maketrans("abcdefghij", "klmnopqrst")
+    rows = [(k, prose(k) if k % 2 else prose(k).translate(other), "odd" if k % 2 else "even") for k in range(40)]
+    rows[7] = (7, prose(7, 600), "even")  # a wrong label; its excerpt is a small part of the text
+    docs = spark.createDataFrame([*rows, (40, rows[1][1], None), (41, "你好世界" * 9, None)], "doc_id long, text string, lang string")
+    found = {row["doc_id"]: row["lang"] for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert found == {k: "odd" if k % 2 else "even" for k in range(40)} | {40: "odd"}
+
+
 def test_a_run_packs_what_is_left(spark, folder):
     pieces = corpus_pipeline.run(spark, folder).collect()
     assert {row["doc_id"] for row in pieces} == {1, 2, 6, 10, None}
