@@ -20,11 +20,18 @@ from fundrecon.llm.shared import read_table, shared_folder
 from fundrecon.llm.spans import replaced
 from fundrecon.llm.text_duplicates import near_duplicates
 
+#: How likely a predicted language must be to replace a document's label.
+SURE_LANGUAGE = 0.999
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any letter; documents without a language get the predicted one."""
-    found = with_language(docs, docs).where(F.col("lang_pred") != UNDETERMINED)
-    lang = F.coalesce("row.lang", "lang_pred")
+    """Drop documents without any letter or in none of the labelled languages; mend the labels of the others.
+
+    A missing label becomes the predicted language, and so does one that a prediction of
+    ``SURE_LANGUAGE`` or more contradicts. The languages are learned from a sample of the same labels.
+    """
+    found = with_language(docs, docs).where((F.col("lang_pred") != UNDETERMINED) & ~F.col("foreign"))
+    doubtful = F.col("row.lang").isNotNull() & (F.col("score") < SURE_LANGUAGE)
+    lang = F.when(doubtful, F.col("row.lang")).otherwise(F.col("lang_pred"))
     return found.select(F.col("row").withField("lang", lang).alias("row")).select("row.*")
 
 
