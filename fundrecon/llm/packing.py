@@ -8,6 +8,7 @@ import zlib
 from array import array
 from collections.abc import Callable, Iterator
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +17,17 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundrecon.llm.shared import slices
+from fundrecon.llm.shared import annotated, slices, utf8
+from fundrecon.llm.words import NOT_SPACE, hash_words
 
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a worker keeps; the frequent ones come first.
 CACHED_WORDS = 1_000_000
-#: Documents that one shard of the inverted index covers.
-SHARD_DOCS = 1024
-#: Neighbours looked up for a seed; a window rarely takes more than a few.
-NEIGHBOURS = 16
+#: Documents that one shard of the inverted index covers, and the most entries it holds before it is closed early.
+SHARD_DOCS, SHARD_ENTRIES = 1024, 1 << 22
+#: Smallest word hashes of a text that decide its place in the corpus, and so its shard.
+SKETCH = 4
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 _K1, _B = 1.2, 0.75
@@ -72,36 +74,49 @@ class Tokens:
         return array("I", self.encode(first)).tobytes() + b"".join(map(self.words.__getitem__, rest))
 
 
+class _Tail(NamedTuple):
+    """What full windows leave of a document, with the distinct ids of all of it and their counts."""
+
+    doc: tuple[int, int]
+    ids: np.ndarray
+    terms: np.ndarray
+    times: np.ndarray
+
+
 class _Shard:
-    """BM25 inverted index over the ends of documents that no full window took."""
-
-    def __init__(self, tails: list[np.ndarray]):
-        self.tails = tails
-        sizes = np.array([len(x) for x in tails])
-        owner = np.repeat(np.arange(len(tails)), sizes)
-        both, times = np.unique(np.concatenate(tails).astype(np.int64) * len(tails) + owner, return_counts=True)
-        self.terms, self.docs = both // len(tails), both % len(tails)
-        starts = np.flatnonzero(np.diff(self.terms, prepend=-1))
-        spread = np.diff(starts, append=len(both))
-        rarity = np.log1p((len(tails) - spread + 0.5) / (spread + 0.5))
-        times = times * (_K1 + 1) / (times + _K1 * (1 - _B + _B * sizes[self.docs] / sizes.mean()))
-        self.weights = times * np.repeat(rarity, spread)
-        self.starts, self.spread = starts, spread
-        self.known = self.terms[starts]
+    """BM25 inverted index over whole documents.
 
-    def neighbours(self, doc: int, free: np.ndarray) -> list[int]:
-        """The free documents that match ``doc`` best, best first.
+    Ids that over an eighth of the documents have are held as rows of a table, all others as lists.
+    """
 
-        Ids that over a quarter of the shard has tell little and are not looked up.
-        """
-        rows = np.searchsorted(self.known, np.unique(self.tails[doc]))
-        rows = rows[self.spread[rows] <= max(2, len(self.tails) // 4)]
-        number = self.spread[rows]
-        places = np.repeat(self.starts[rows] - (np.cumsum(number) - number), number) + np.arange(number.sum())
-        scores = np.bincount(self.docs[places], self.weights[places], len(self.tails))
-        scores = np.where(free, scores, -1)
-        best = np.argpartition(-scores, min(NEIGHBOURS, len(scores) - 1))[:NEIGHBOURS]
-        return best[np.argsort(-scores[best], kind="stable")].tolist()
+    def __init__(self, tails: list[_Tail]):
+        number, kinds = len(tails), [len(x.terms) for x in tails]
+        terms, docs = np.concatenate([x.terms for x in tails]), np.repeat(np.arange(number), kinds)
+        order = np.argsort(terms, kind="stable")
+        terms, docs = terms[order], docs[order]
+        times, sizes = np.concatenate([x.times for x in tails])[order], np.array([x.doc[1] for x in tails])
+        starts = np.flatnonzero(np.append(True, terms[1:] != terms[:-1]))
+        spread = np.diff(starts, append=len(terms))
+        rarity = np.log1p((number - spread + 0.5) / (spread + 0.5))
+        weights = times * (_K1 + 1) / (times + _K1 * (1 - _B + _B * sizes[docs] / sizes.mean())) * np.repeat(rarity, spread)
+        self.tails, self.docs, self.weights = tails, docs, weights
+        self.known, self.starts, self.spread = terms[starts], starts, spread
+        frequent = spread > number // 8
+        self.row = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        inside = np.repeat(frequent, spread)
+        self.table = np.zeros((frequent.sum(), number), np.float32)
+        self.table[np.repeat(self.row, spread)[inside], docs[inside]] = weights[inside]
+
+    def neighbours(self, doc: int, free: np.ndarray) -> list[int]:
+        """All free documents, those that match ``doc`` best first."""
+        found = np.searchsorted(self.known, self.tails[doc].terms)
+        rows = self.row[found]
+        scores, found = self.table[rows[rows >= 0]].sum(0), found[rows < 0]
+        number = self.spread[found]
+        places = np.repeat(self.starts[found] - (np.cumsum(number) - number), number) + np.arange(number.sum())
+        scores = scores + np.bincount(self.docs[places], self.weights[places], len(free))
+        left = np.flatnonzero(free)
+        return left[np.argsort(-scores[left], kind="stable")].tolist()
 
 
 class _Windows:
@@ -131,16 +146,16 @@ class _Windows:
             self.open, self.filled = next(self.numbers), 0
         return len(ids)
 
-    def pack(self, tails: list[tuple[tuple, np.ndarray]]) -> None:
-        """Fill windows with (document, last ids): a seed, then its best unused neighbours.
+    def pack(self, tails: list[_Tail]) -> None:
+        """Fill windows with what is left of documents: a seed, then its best unused neighbours.
 
         The document that overflows a window is cut, and its rest seeds the next one.
         """
-        shard, free = _Shard([ids for _, ids in tails]), np.ones(len(tails), bool)
+        shard, free = _Shard(tails), np.ones(len(tails), bool)
         seeds, near = iter(range(1, len(tails))), None
         current, done = 0, 0
         while current is not None:
-            doc, ids = tails[current]
+            doc, ids = tails[current][:2]
             done += self.append(doc, ids[done:], doc[1] - len(ids) + done)
             if not self.filled:
                 near = None
@@ -166,17 +181,19 @@ def _packer(vocabulary: Broadcast, size: int):
         tokens = held.setdefault("tokens", None) or Tokens(held["ranks"])
         held["tokens"] = tokens
         windows = _Windows(size, TaskContext.get().partitionId() << 33)
-        tails = []
+        tails, entries = [], 0
         for batch in batches:
             for part in slices(batch, "text"):
                 for doc_id, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist(), strict=True):
                     ids = np.frombuffer(tokens(text or "") + bytes(4), "<u4")
                     doc = doc_id, len(ids)
                     if len(left := windows.take(doc, ids)):
-                        tails.append((doc, left.copy()))
-                    if len(tails) == SHARD_DOCS:
+                        terms, times = np.unique(ids, return_counts=True)
+                        tails.append(_Tail(doc, left.copy(), terms, times.astype(np.uint32)))
+                        entries += len(terms)
+                    if len(tails) == SHARD_DOCS or entries > SHARD_ENTRIES:
                         windows.pack(tails)
-                        tails = []
+                        tails, entries = [], 0
                 yield windows.result()
         if tails:
             windows.pack(tails)
@@ -184,6 +201,28 @@ def _packer(vocabulary: Broadcast, size: int):
     return run
 
 
+def _sketches(text: pa.Array) -> dict[str, pa.Array]:
+    """The smallest distinct word hashes of each text, in order; texts that share many words often share the first."""
+    hashes, rows = hash_words(*utf8(text), NOT_SPACE)
+    filled, last = np.diff(rows) > 0, np.iinfo(np.uint64).max
+    found = np.full((SKETCH, len(text)), last)
+    for smallest in found:
+        if filled.any():
+            smallest[filled] = np.minimum.reduceat(hashes, rows[:-1][filled])
+            hashes = np.where(hashes == np.repeat(smallest, np.diff(rows)), last, hashes)
+    return {f"near{k}": pa.array(row.view(np.int64)) for k, row in enumerate(found)}
+
+
+def _similar_together(docs: DataFrame) -> DataFrame:
+    """``docs(id, text)`` sorted by what their texts share, in tasks of like size.
+
+    The id comes last in the order, so that copies of one text can fill several tasks.
+    """
+    names = [f"near{k}" for k in range(SKETCH)]
+    placed = annotated(docs, "text", ", ".join(f"{name} long" for name in names), _sketches).select("row.*", *names)
+    return placed.repartitionByRange(*names, "id").sortWithinPartitions(*names, "id").select("id", "text")
+
+
 def packed(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text", *,
            window: int = 1024) -> DataFrame:
     """Cut documents into pieces and place them in sequences of at most ``window`` tokens.
@@ -195,11 +234,12 @@ def packed(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_col
 
     Full windows of a long document stand alone. What is left of documents fills further windows:
     a seed, then the unused documents that a BM25 index ranks nearest, the last of them cut where
-    the window ends. Each task indexes its own documents, ``SHARD_DOCS`` at a time, so nothing is
-    shuffled and memory is bounded; only a task's last window can be short. Null and empty texts
+    the window ends. The index covers whole documents and is sharded, ``SHARD_DOCS`` at a time.
+    Documents are first sorted by their smallest word hashes, so that a shard holds similar ones from
+    anywhere in the corpus. Only a task's last window can be short. Null and empty texts
     have one id, the 0. Null and repeated ids are carried along as they are.
     """
     with open(vocabulary, "rb") as lines:
         ranks = [(base64.b64decode(token), int(rank)) for token, rank in map(bytes.split, lines)]
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return docs.mapInArrow(_packer(docs.sparkSession.sparkContext.broadcast({"ranks": ranks}), window), PIECES)
+    return _similar_together(docs).mapInArrow(_packer(docs.sparkSession.sparkContext.broadcast({"ranks": ranks}), window), PIECES)

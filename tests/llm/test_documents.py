@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fundrecon.llm import language_model, text_duplicates
+from fundrecon.llm import language_model, packing, text_duplicates
 from fundrecon.llm.decontamination import benchmark_matches, decontaminated
 from fundrecon.llm.language_id import SAMPLES, UNDETERMINED, labelled_samples, suffix_automaton, with_language
 from fundrecon.llm.language_model import language_model_scores
@@ -142,7 +142,37 @@ def test_pieces_rebuild_every_document(spark, texts):
     for piece in sorted(pieces, key=lambda x: (x["sequence_id"], x["offset"])):
         assert piece["offset"] == filled[piece["sequence_id"]]
         filled[piece["sequence_id"]] += piece["length"]
-    assert sorted(filled.values())[1:] == [64] * (len(filled) - 1)
+    assert sum(size < 64 for size in filled.values()) <= 4  # one for each task
+
+
+def test_similar_documents_from_all_over_the_corpus_share_windows(spark):
+    """Twelve subjects with words of their own; each document is in another partition than the one before."""
+    rng = random.Random(6)
+    subjects = [sentence(rng, 25) for _ in range(12)]
+    common = sentence(rng, 5)
+    docs = documents(spark, [" ".join(rng.choices(subjects[k % 12] + common, k=60)) for k in range(600)]).repartition(7)
+    pieces = packed(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken").collect()
+    windows = {}
+    for piece in pieces:
+        windows.setdefault(piece["sequence_id"], []).append(piece["doc_id"] % 12)
+    alike = sum(max(Counter(x).values()) for x in windows.values())
+    assert len(pieces) >= 600 and alike > 0.8 * len(pieces)
+
+
+def test_neighbours_are_ranked_as_by_the_formula():
+    rng = np.random.default_rng(7)
+    texts = [rng.zipf(1.5, rng.integers(5, 60)) % 90 for _ in range(40)]
+    shard = packing._Shard([packing._Tail((k, len(x)), x, *np.unique(x, return_counts=True)) for k, x in enumerate(texts)])
+    free = rng.random(40) < 0.7
+    mean = np.mean([len(x) for x in texts])
+    for doc, own in enumerate(texts):
+        scores = np.zeros(40)
+        for term in set(own.tolist()):
+            times = np.array([(x == term).sum() for x in texts])
+            spread, sizes = (times > 0).sum(), np.array([len(x) for x in texts])
+            scores += np.log1p((40 - spread + 0.5) / (spread + 0.5)) * times * 2.2 / (times + 1.2 * (0.25 + 0.75 * sizes / mean))
+        ranked = shard.neighbours(doc, free)
+        assert sorted(ranked) == np.flatnonzero(free).tolist() and (np.diff(scores[ranked]) < 1e-4).all()
 
 
 def test_languages_of_held_out_texts(spark):
