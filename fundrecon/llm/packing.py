@@ -25,12 +25,13 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Words whose ids a worker keeps; the frequent ones come first.
 CACHED_WORDS = 1_000_000
 #: Documents that one shard of the inverted index covers, and the most entries it holds before it is closed early.
-SHARD_DOCS, SHARD_ENTRIES = 1024, 1 << 22
+SHARD_DOCS, SHARD_ENTRIES = 1024, 1 << 21
 #: Smallest word hashes of a text that decide its place in the corpus, and so its shard.
 SKETCH = 4
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 _K1, _B = 1.2, 0.75
+_FIRST = 16
 
 
 #: Text that byte-level vocabularies reserve for the end of a document.
@@ -86,7 +87,8 @@ class _Tail(NamedTuple):
 class _Shard:
     """BM25 inverted index over whole documents.
 
-    Ids that over an eighth of the documents have are held as rows of a table, all others as lists.
+    What ids that over an eighth of the documents have add to the scores is one matrix product; all
+    others are looked up in lists.
     """
 
     def __init__(self, tails: list[_Tail]):
@@ -102,21 +104,22 @@ class _Shard:
         self.tails, self.docs, self.weights = tails, docs, weights
         self.known, self.starts, self.spread = terms[starts], starts, spread
         frequent = spread > number // 8
-        self.row = np.where(frequent, np.cumsum(frequent) - 1, -1)
         inside = np.repeat(frequent, spread)
-        self.table = np.zeros((frequent.sum(), number), np.float32)
-        self.table[np.repeat(self.row, spread)[inside], docs[inside]] = weights[inside]
+        table = np.zeros((frequent.sum(), number), np.float32)
+        table[np.repeat(np.cumsum(frequent) - 1, spread)[inside], docs[inside]] = weights[inside]
+        self.frequent, self.by_frequent = frequent, (table > 0).astype(np.float32).T @ table
 
-    def neighbours(self, doc: int, free: np.ndarray) -> list[int]:
-        """All free documents, those that match ``doc`` best first."""
+    def neighbours(self, doc: int, free: np.ndarray) -> Iterator[int]:
+        """All free documents, those that match ``doc`` best first; the few that a window takes are sorted first."""
         found = np.searchsorted(self.known, self.tails[doc].terms)
-        rows = self.row[found]
-        scores, found = self.table[rows[rows >= 0]].sum(0), found[rows < 0]
+        found = found[~self.frequent[found]]
         number = self.spread[found]
         places = np.repeat(self.starts[found] - (np.cumsum(number) - number), number) + np.arange(number.sum())
-        scores = scores + np.bincount(self.docs[places], self.weights[places], len(free))
+        scores = self.by_frequent[doc] + np.bincount(self.docs[places], self.weights[places], len(free))
         left = np.flatnonzero(free)
-        return left[np.argsort(-scores[left], kind="stable")].tolist()
+        order = np.argpartition(-scores[left], _FIRST) if len(left) > _FIRST else np.arange(len(left))
+        for part in (left[order[:_FIRST]], left[order[_FIRST:]]):
+            yield from part[np.argsort(-scores[part], kind="stable")].tolist()
 
 
 class _Windows:
@@ -163,7 +166,7 @@ class _Windows:
                 continue
             free[current], done = False, 0
             if self.filled and near is None:
-                near = iter(shard.neighbours(current, free))
+                near = shard.neighbours(current, free)
             current = next((k for k in near or () if free[k]), None)
             if current is None:
                 current = next((k for k in seeds if free[k]), None)

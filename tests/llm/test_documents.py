@@ -171,7 +171,7 @@ def test_neighbours_are_ranked_as_by_the_formula():
             times = np.array([(x == term).sum() for x in texts])
             spread, sizes = (times > 0).sum(), np.array([len(x) for x in texts])
             scores += np.log1p((40 - spread + 0.5) / (spread + 0.5)) * times * 2.2 / (times + 1.2 * (0.25 + 0.75 * sizes / mean))
-        ranked = shard.neighbours(doc, free)
+        ranked = list(shard.neighbours(doc, free))
         assert sorted(ranked) == np.flatnonzero(free).tolist() and (np.diff(scores[ranked]) < 1e-4).all()
 
 
