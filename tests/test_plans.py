@@ -20,3 +20,15 @@ def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
     numbered = number_lines(read_landing_folder(spark, str(tmp_path)))
     assert "SortMergeJoin" not in plan_of(numbered) and "BroadcastHashJoin" in plan_of(numbered)
     assert sorted((r.line_index, r.value) for r in numbered.collect()) == [(0, "head"), (1, "one"), (2, "two")]
+
+
+def test_lines_meet_their_files_without_a_shuffle(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        files = spark.createDataFrame([], "file_path string, status string, fund string, year int, month int, arrival timestamp")
+        lines = spark.createDataFrame([], "file_path string, symbol string")
+        stored = spark.createDataFrame([], STORE)
+        assert "SortMergeJoin" not in plan_of(load_plan.plan_file_loads(files, lines, stored, stored))
+        assert "SortMergeJoin" not in plan_of(restatement.without_replaced(stored))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
