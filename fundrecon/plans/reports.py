@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundrecon.operators import breaks, performance
-from fundrecon.operators.positions import join_prices
+from fundrecon.operators.positions import priced_positions
 from fundrecon.operators.prices import monthly_prices, unified_prices
 from fundrecon.schemas import BEST_FUND_HEADINGS, RECONCILIATION_HEADINGS
 from fundrecon.sources.reports import read_csv_report, write_csv_report
@@ -33,14 +33,14 @@ def reconciliation_rows(positions: DataFrame, monthly: DataFrame) -> DataFrame:
 
 
 def best_fund_rows(positions: DataFrame, monthly: DataFrame) -> DataFrame:
-    priced = join_prices(positions, monthly)
+    priced = priced_positions(positions, monthly)
     return performance.best_fund_per_month(performance.fund_returns(performance.fund_valuation(priced)))
 
 
 def write_reports(positions: DataFrame, monthly: DataFrame, reconciliation_dest: str,
                   best_fund_dest: str) -> None:
     """Write the reconciliation report, then (only if it succeeded) the best-fund report."""
-    priced = join_prices(positions, monthly).persist(StorageLevel.MEMORY_AND_DISK)
+    priced = priced_positions(positions, monthly).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         recon = priced.select(*breaks.BREAK_COLUMNS[:-1], (priced["price"] - priced["eom_price"])
                               .alias("price_break"))
