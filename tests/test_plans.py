@@ -32,3 +32,13 @@ def test_lines_meet_their_files_without_a_shuffle(spark):
         assert "SortMergeJoin" not in plan_of(restatement.without_replaced(stored))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_waiting_tick_files_are_one_batch(spark, tmp_path):
+    bonds, equities, out = (str(tmp_path / name) for name in ("bonds", "equities", "out"))
+    ticks = spark.createDataFrame([(f"2023-0{month}-05", "B", 1.0) for month in (1, 2, 3)], "tick_date string, isin string, price double")
+    ticks.repartition(3).write.parquet(bonds)
+    ticks.limit(0).withColumnRenamed("isin", "symbol").write.parquet(equities)
+    start_monthly_prices(spark, bonds, equities, ticks.schema, ticks.withColumnRenamed("isin", "symbol").schema, out,
+                         str(tmp_path / "checkpoint")).awaitTermination()
+    assert spark.read.parquet(out).select("batch_id").distinct().count() == 1
