@@ -15,6 +15,26 @@ def plan_of(df):
     return df._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_a_month_of_ticks_is_one_row_before_the_shuffle(spark):
+    plan = prices.monthly_prices(spark.createDataFrame([], UNIFIED))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+    assert plan.index("Exchange ") < plan.index("partial_max")
+
+
+def test_days_without_a_price_and_repeated_days(spark):
+    rows = [("2023-01-02", "A", None), ("2023-01-02", "A", 3.0), ("2023-01-02", "A", 5.0), ("2023-01-31", "A", None),
+            ("2023-02-28", "A", 7.0)]
+    ticks = spark.createDataFrame(rows, "day string, instrument_id string, price double").withColumn("price_date", F.to_date("day"))
+    found = prices.monthly_prices(ticks, with_dates=True).orderBy("month").collect()
+    assert [(r.month, r.bom_price, r.eom_price, str(r.eom_date)) for r in found] == [
+        (1, 5.0, None, "2023-01-31"), (2, 7.0, 7.0, "2023-02-28")]
+
+
+def test_as_of_prices_sort_no_days(spark):
+    plan = plan_of(breaks.asof_price_breaks(spark.createDataFrame([], HELD), spark.createDataFrame([], UNIFIED)))
+    assert "SortAggregate" not in plan
+
+
 def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
     (tmp_path / "a.csv").write_text("head\none\ntwo\n")
     numbered = number_lines(read_landing_folder(spark, str(tmp_path)))
