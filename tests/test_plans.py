@@ -35,6 +35,17 @@ def test_as_of_prices_sort_no_days(spark):
     assert "SortAggregate" not in plan
 
 
+def test_holdings_are_compared_without_being_doubled(spark):
+    rows = [("F", 2023, month, "Equities", "A", None, 1.0, quantity) for month, quantity in ((1, 1.0), (2, 1.0), (4, 2.0))]
+    rows += [("F", 2023, month, "Equities", "B", None, 1.0, None) for month in (1, 3)]
+    changes = holdings.position_changes(spark.createDataFrame(rows, HELD))
+    plan = plan_of(changes)
+    assert "max(CASE WHEN" not in plan and "Window" in plan
+    assert sorted((r.instrument_id, r.month, r.prev_quantity or 0, r.quantity or 0, r.status) for r in changes.collect()) == [
+        ("A", 2, 1.0, 1.0, "unchanged"), ("A", 3, 1.0, 0, "closed"), ("A", 4, 0, 2.0, "opened"),
+        ("B", 2, 0, 0, "closed"), ("B", 3, 0, 0, "opened"), ("B", 4, 0, 0, "closed")]
+
+
 def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
     (tmp_path / "a.csv").write_text("head\none\ntwo\n")
     numbered = number_lines(read_landing_folder(spark, str(tmp_path)))
