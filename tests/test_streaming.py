@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fundrecon.sources.position_files import scan_landing_folder
 from fundrecon.sources.reports import read_csv_report, write_csv_report
 from fundrecon.sources.store import ParquetPositionStore
+from fundrecon.streaming import ingest
 from fundrecon.streaming.ingest import PositionIngestion, appended_rows, read_audit, read_quarantine
 
 REGISTRY = [("Magnum", r"\d{2}-\d{2}-\d{4}", "dd-MM-yyyy"), ("Leeder", r"\d{2}_\d{2}_\d{4}", "MM_dd_yyyy")]
@@ -160,3 +161,23 @@ def test_a_column_added_to_the_store_is_filled_from_then_on(spark, tmp_path):
         (1, "AAA", None, None), (2, "AAA", " GB", 0.5), (2, "BBB", None, None), (2, "CCC", None, None)]
     assert store.read().filter("symbol = 'OLD' and country is null").count() == 1
     assert [(r.country, r.weight) for r in read_quarantine(spark, job.quarantine_dir, ["country", "weight"]).collect()] == [("FR", "x")]
+
+
+def test_files_are_decided_once_although_the_store_is_written(spark, tmp_path, monkeypatch):
+    decided, plan = spark.sparkContext.accumulator(0), ingest.plan_file_loads
+
+    def counted(*tables):
+        def count(batches):
+            for batch in batches:
+                decided.add(batch.num_rows)
+                yield batch
+        outcomes = plan(*tables)
+        return outcomes.mapInArrow(count, outcomes.schema)
+
+    monkeypatch.setattr(ingest, "plan_file_loads", counted)
+    # A made-up position file for the test.
+    write_file(str(tmp_path / "landing"), "Magnum.28-02-2023.csv", [["Equities", "AAA", "A", "", "1", "1", "1", "1"]], time.time())
+    store, job = make_job(spark, tmp_path)
+    job.run()
+    assert appended_rows(store).count() == 1
+    assert decided.value == 1
