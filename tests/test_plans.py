@@ -21,6 +21,14 @@ def test_a_month_of_ticks_is_one_row_before_the_shuffle(spark):
     assert plan.index("Exchange ") < plan.index("partial_max")
 
 
+def test_the_date_of_a_tick_is_read_once(spark):
+    bonds = spark.createDataFrame([("2023-03-01", "B", 1.0), ("2023-03-32", "B", 9.0), ("", "C", 2.0)], "tick_date string, isin string, price double")
+    equities = spark.createDataFrame([("3/1/2023", "A", 1.0), ("13/1/2023", "A", 9.0)], "tick_date string, symbol string, price double")
+    months = prices.monthly_prices(prices.unified_prices(bonds, equities))
+    assert plan_of(months).count("RLIKE") == 2
+    assert sorted(map(tuple, months.collect())) == [("A", 2023, 3, 1.0, 1.0), ("B", 2023, 3, 1.0, 1.0)]
+
+
 def test_days_without_a_price_and_repeated_days(spark):
     rows = [("2023-01-02", "A", None), ("2023-01-02", "A", 3.0), ("2023-01-02", "A", 5.0), ("2023-01-31", "A", None),
             ("2023-02-28", "A", 7.0)]
