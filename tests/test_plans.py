@@ -43,6 +43,15 @@ def test_as_of_prices_sort_no_days(spark):
     assert "SortAggregate" not in plan
 
 
+def test_positions_meet_their_prices_unsorted(spark):
+    monthly = spark.createDataFrame([("B", 2023, 3, 1.0, 2.0)], "instrument_id string, year int, month int, bom_price double, eom_price double")
+    held = spark.createDataFrame([("F", 2023, 3, "Bonds", None, "B", 5.0), ("F", 2023, 3, "Bonds", None, None, 5.0)],
+                                 "fund string, year int, month int, asset_class string, symbol string, security_id string, price double")
+    found = breaks.price_breaks(held, monthly)
+    assert "ShuffledHashJoin" in plan_of(found) and "Sort" not in plan_of(found)
+    assert [row.price_break for row in found.collect()] == [3.0]
+
+
 def test_holdings_are_compared_without_being_doubled(spark):
     rows = [("F", 2023, month, "Equities", "A", None, 1.0, quantity) for month, quantity in ((1, 1.0), (2, 1.0), (4, 2.0))]
     rows += [("F", 2023, month, "Equities", "B", None, 1.0, None) for month in (1, 3)]
