@@ -52,6 +52,16 @@ def test_positions_meet_their_prices_unsorted(spark):
     assert [row.price_break for row in found.collect()] == [3.0]
 
 
+def test_positions_meet_as_of_prices_unsorted(spark):
+    ticks = spark.createDataFrame([("B", "2023-02-27", 2.0)], "instrument_id string, day string, price double").selectExpr(
+        "instrument_id", "date(day) price_date", "price")
+    held = spark.createDataFrame([("F", 2023, 3, "Bonds", None, "B", 5.0), ("F", 2023, 1, "Bonds", None, "B", 5.0)],
+                                 "fund string, year int, month int, asset_class string, symbol string, security_id string, price double")
+    found = breaks.asof_price_breaks(held, ticks)
+    assert "ShuffledHashJoin" in plan_of(found)
+    assert [(row.month, row.price_break) for row in found.collect()] == [(3, 3.0)]
+
+
 def test_holdings_are_compared_without_being_doubled(spark):
     rows = [("F", 2023, month, "Equities", "A", None, 1.0, quantity) for month, quantity in ((1, 1.0), (2, 1.0), (4, 2.0))]
     rows += [("F", 2023, month, "Equities", "B", None, 1.0, None) for month in (1, 3)]
