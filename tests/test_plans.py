@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from fundrecon.operators import breaks, holdings, load_plan, prices, restatement
 from fundrecon.sources.position_files import number_lines, read_landing_folder
-from fundrecon.streaming.monitors import start_monthly_prices
+from fundrecon.streaming.monitors import start_file_status_counts, start_monthly_prices
 
 UNIFIED = "price_date date, instrument_id string, price double, asset_class string"
 STORE = "fund string, year int, month int, symbol string, source_file string, arrival timestamp"
@@ -101,3 +101,18 @@ def test_waiting_tick_files_are_one_batch(spark, tmp_path):
     start_monthly_prices(spark, bonds, equities, ticks.schema, ticks.withColumnRenamed("isin", "symbol").schema, out,
                          str(tmp_path / "checkpoint")).awaitTermination()
     assert spark.read.parquet(out).select("batch_id").distinct().count() == 1
+
+
+def test_landed_files_are_not_listed_in_a_task_each(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for day in range(40):
+        (landing / f"Alpha.{20230101 + day}.csv").write_text("head\n")
+    layouts = spark.createDataFrame([("Alpha", r"\d{8}", "yyyyMMdd")], "fund string, date_token string, date_layout string")
+    query = start_file_status_counts(spark, str(landing), layouts, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(str(query.runId))
+              for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 40
+    assert sum(row.n_files for row in spark.read.parquet(str(tmp_path / "out")).collect()) == 40
